@@ -1,0 +1,87 @@
+"""Keyed tables kept as versioned Parquet snapshots, with upsert.
+
+An upsert sets the given columns of each incoming key; keys that are not in the
+update keep their rows unchanged, columns the update does not name keep their old
+values, and no key is ever deleted. The result is written as a new snapshot, so the
+version being read is never overwritten and a repeated upsert of the same rows
+yields the same table.
+
+The merge is one full outer join on the key. The update side is the output of an
+aggregate (one row per key), so its size is bounded by the key count; Spark
+broadcasts it when its estimated size is under the broadcast threshold and
+shuffles both sides otherwise. Large tables that need in-place merges belong in a
+table format with ``MERGE INTO``; this class gives the same semantics on plain files.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quarry.sinks.versions import complete_versions, latest_version, new_version_path
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, key: str | Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = (
+            schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        )
+        self.key = [key] if isinstance(key, str) else list(key)
+
+    def exists(self) -> bool:
+        return latest_version(self.spark, self.root) is not None
+
+    def versions(self) -> list[tuple[int, str]]:
+        return complete_versions(self.spark, self.root)
+
+    def read(self) -> DataFrame:
+        """The newest complete snapshot (an empty table if none was written yet)."""
+        latest = latest_version(self.spark, self.root)
+        if latest is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(latest[1])
+
+    def create_if_missing(self, initial: DataFrame | None = None) -> None:
+        """Write a first snapshot (``initial`` rows, or empty) when the table has none."""
+        if self.exists():
+            return
+        rows = initial if initial is not None else self.spark.createDataFrame([], self.schema)
+        self.write(rows, number=0)
+
+    def write(self, df: DataFrame, number: int | None = None) -> str:
+        _, path = new_version_path(self.spark, self.root, number)
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        df.select(*cols).write.parquet(path)
+        return path
+
+    def upsert(self, updates: DataFrame, number: int | None = None) -> DataFrame:
+        """Merge ``updates`` (key columns plus the columns to set) into a new snapshot.
+
+        Returns the new snapshot as read back from storage.
+        """
+        old = self.read()
+        set_cols = [c for c in updates.columns if c not in self.key]
+        new = updates.select(*self.key, *[F.col(c).alias(f"_new_{c}") for c in set_cols]).withColumn(
+            "_in_update", F.lit(True)
+        )
+        joined = old.join(new, on=self.key, how="full_outer")
+        out = []
+        for field in self.schema.fields:
+            name = field.name
+            if name in self.key:
+                out.append(F.col(name))
+            elif name in set_cols:
+                out.append(
+                    F.when(F.col("_in_update").isNotNull(), F.col(f"_new_{name}"))
+                    .otherwise(F.col(name))
+                    .alias(name)
+                )
+            else:
+                out.append(F.col(name))
+        path = self.write(joined.select(*out), number)
+        return self.spark.read.schema(self.schema).parquet(path)
