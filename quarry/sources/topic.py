@@ -33,8 +33,15 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 def read_topic_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """An exported topic folder replayed as a stream, files in arrival order."""
+    """An exported topic folder (or single file) replayed as a stream, files in arrival order."""
     reader = spark.readStream.schema(TOPIC_SCHEMA)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.isFile(hpath):
+        # The file source lists a folder or a glob; a single exported file is named
+        # by a one-alternative glob so its folder is the base path.
+        path = f"{hpath.getParent().toString()}/{{{hpath.getName()}}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

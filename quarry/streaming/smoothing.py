@@ -1,0 +1,158 @@
+"""Smoothed per-batch token counts, maintained as the stream runs.
+
+For each token, ``n`` is its number of occurrences in one batch (the aligned
+2-second interval of the record time); its value is ``n`` at its first batch and
+``(value + n) / 2`` at each later batch that holds it.
+
+A Spark micro-batch can hold many record-time batches, and one record-time batch
+can be split across micro-batches (a broker's partitions advance unevenly). So
+every micro-batch:
+
+1. counts tokens per ``(batch, token)`` with a partial aggregate (a hot token is
+   combined on the map side);
+2. adds the counts to the token's *pending* batches, those newer than the horizon
+   ``H = newest batch seen - allowance``;
+3. folds pending batches at or below ``H``, oldest first, into the token's
+   *settled* value (they can no longer change);
+4. sets the served ``count`` to the settled value folded with the remaining
+   pending batches, so the table is exact at every point, also at the end of input.
+
+A record older than its token's settled batches (later than the allowance) is not
+dropped: its count is folded in at arrival as one more batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quarry.functions.text import message_tokens
+from quarry.operators.fold import halving_step
+from quarry.sources.topic import batch_of
+from quarry.streaming.state import VersionedSink
+
+SMOOTHED_STATE_SCHEMA = (
+    "word string, count double, settled double, settled_batch bigint, "
+    "pending array<struct<batch_id: bigint, n: bigint>>"
+)
+
+
+def token_batch_counts(batch_df: DataFrame, batch: Column) -> DataFrame:
+    """``batch_id, word, n`` for the records of one micro-batch."""
+    rows = batch_df.select(batch.alias("batch_id"), F.explode(message_tokens("value")).alias("word"))
+    return rows.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def word_arrivals(counts: DataFrame) -> DataFrame:
+    """``word, arrivals``: each word's ``batch_id -> n`` counts of one micro-batch as a map.
+
+    The map holds one entry per record-time batch in the micro-batch, so its size is
+    bounded by the trigger's limit on files or offsets per micro-batch.
+    """
+    return counts.groupBy("word").agg(
+        F.map_from_entries(F.collect_list(F.struct("batch_id", "n"))).alias("arrivals")
+    )
+
+
+def _fold(entries: Column, start: Column) -> Column:
+    """Halving fold of ``entries`` (array of struct<key, value>, oldest first) from ``start``."""
+    return F.aggregate(entries, start, lambda s, e: halving_step(s, e["value"].cast("double")))
+
+
+def advance_smoothing(state: DataFrame, arrivals: DataFrame, horizon: int | None) -> DataFrame:
+    """New state after merging each word's ``arrivals`` and settling batches <= ``horizon``.
+
+    One full outer join of the state with the words of this micro-batch, then a single
+    projection: late counts (at or below the word's settled batch) fold in first, new
+    counts add to the pending batches, pending batches at or below the horizon fold
+    into the settled value in order, and the served count folds the rest on top.
+    """
+    limit = F.lit(horizon if horizon is not None else -(2**62)).cast("bigint")
+    joined = state.join(arrivals, "word", "full_outer")
+    settled_batch = F.col("settled_batch")
+    arrived = F.coalesce(F.col("arrivals"), F.create_map().cast("map<bigint,bigint>"))
+
+    def is_late(b: Column, _n: Column) -> Column:
+        return settled_batch.isNotNull() & (b <= settled_batch)
+
+    late_n = F.aggregate(
+        F.map_values(F.map_filter(arrived, is_late)), F.lit(0).cast("bigint"), lambda a, x: a + x
+    )
+    on_time = F.map_filter(arrived, lambda b, n: ~is_late(b, n))
+    pending = F.map_from_entries(
+        F.transform(
+            F.coalesce(F.col("pending"), F.array().cast("array<struct<batch_id: bigint, n: bigint>>")),
+            lambda p: F.struct(p["batch_id"], p["n"]),
+        )
+    )
+    merged = F.array_sort(
+        F.map_entries(
+            F.map_zip_with(
+                pending, on_time, lambda _b, x, y: F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0))
+            )
+        )
+    )
+    step1 = joined.select(
+        "word",
+        F.when(late_n > 0, halving_step(F.col("settled"), late_n.cast("double")))
+        .otherwise(F.col("settled"))
+        .alias("settled0"),
+        settled_batch.alias("settled_batch0"),
+        F.filter(merged, lambda e: e["key"] <= limit).alias("settle"),
+        F.filter(merged, lambda e: e["key"] > limit).alias("keep"),
+    )
+    step2 = step1.select(
+        "word",
+        _fold(F.col("settle"), F.col("settled0")).alias("settled"),
+        F.greatest(
+            F.col("settled_batch0"), F.array_max(F.transform("settle", lambda e: e["key"]))
+        ).alias("settled_batch"),
+        "keep",
+    )
+    return step2.select(
+        "word",
+        _fold(F.col("keep"), F.col("settled")).alias("count"),
+        "settled",
+        "settled_batch",
+        F.transform("keep", lambda e: F.struct(e["key"].alias("batch_id"), e["value"].alias("n"))).alias(
+            "pending"
+        ),
+    )
+
+
+class SmoothedCountsSink(VersionedSink):
+    """``foreachBatch`` sink maintaining the smoothed-count serving table.
+
+    ``batch`` is the expression that gives a record its batch (default: the 2-second
+    interval of ``ts``); ``allowance`` is how many batches behind the newest one a
+    batch may still receive records. Pass ``per_micro_batch=True`` to use the Spark
+    micro-batch id itself as the batch (processing-time batches).
+    """
+
+    schema = SMOOTHED_STATE_SCHEMA
+    key = "word"
+
+    def __init__(
+        self,
+        spark,
+        root: str,
+        batch: Column | None = None,
+        allowance: int = 5,
+        per_micro_batch: bool = False,
+    ):
+        super().__init__(spark, root)
+        self.batch = batch if batch is not None else batch_of("ts")
+        self.allowance = allowance
+        self.per_micro_batch = per_micro_batch
+
+    def apply(self, batch_df: DataFrame, batch_id: int, state: DataFrame) -> DataFrame:
+        batch = F.lit(batch_id).cast("bigint") if self.per_micro_batch else self.batch
+        counts = self.materialize(token_batch_counts(batch_df, batch), batch_id, "counts")
+        # Batches newer than (newest in this micro-batch - allowance) stay pending. A
+        # micro-batch of only old records lowers the horizon, which is always safe.
+        newest = counts.agg(F.max("batch_id")).first()[0]
+        horizon = None if newest is None else newest - self.allowance
+        return advance_smoothing(state, word_arrivals(counts), horizon)
+
+    def serving(self) -> DataFrame:
+        return self.read().select("word", "count")

@@ -1,0 +1,51 @@
+"""Idempotent ``foreachBatch`` sinks over versioned snapshot tables.
+
+A sink keeps its state (and serving table) as a :class:`SnapshotTable` whose
+version number is the micro-batch id plus one. Applying micro-batch ``k`` reads
+version ``k`` (or the newest one) and writes version ``k + 1``; if version ``k + 1``
+already exists, the batch was applied before a restart and is skipped, so a
+replayed batch changes nothing. Together with the query's checkpoint (source
+offsets), this gives exactly-once results across stops and executor loss.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quarry.sinks.snapshot import SnapshotTable
+
+
+class VersionedSink:
+    """Base class: subclasses implement ``apply(batch_df, batch_id, state) -> DataFrame``."""
+
+    schema: str = ""
+    key: str | list[str] = ""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.table = SnapshotTable(spark, root, self.schema, self.key)
+        self.table.create_if_missing()
+
+    def applied(self, batch_id: int) -> bool:
+        return any(number == batch_id + 1 for number, _ in self.table.versions())
+
+    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
+        if self.applied(batch_id):
+            return
+        new_state = self.apply(batch_df, batch_id, self.table.read())
+        self.table.write(new_state, number=batch_id + 1)
+
+    def apply(self, batch_df: DataFrame, batch_id: int, state: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def materialize(self, df: DataFrame, batch_id: int, name: str) -> DataFrame:
+        """Write an intermediate result of this micro-batch next to the table and read
+        it back, so later steps reuse it instead of recomputing the micro-batch."""
+        path = f"{self.table.root}/_work/{name}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
