@@ -91,3 +91,14 @@ def halving_mean_by_key(messages: DataFrame) -> DataFrame:
         .where(F.col("v").isNotNull())
     )
     return halving_fold(parsed, "key", ["ts", "partition", "offset", "pos"], "v", out="halved")
+
+
+def value_pair_means(messages: DataFrame) -> DataFrame:
+    """Per key: the mean of the pair each whole message value spells (``key,v``).
+
+    Messages that are not a pair (no comma, or a value that is not a 32-bit integer)
+    give nothing.
+    """
+    _, key, value = pair_parts("value")
+    pairs = messages.select(key.alias("key"), value.alias("v")).where(F.col("v").isNotNull())
+    return pairs.groupBy("key").agg(F.avg(F.col("v").cast("double")).alias("mean"))

@@ -49,3 +49,11 @@ SELECT key, list_reduce(list(CAST(v AS DOUBLE) ORDER BY ts, partition, "offset",
                         lambda s, x: (s + x) / 2) AS halved
 FROM pairs GROUP BY key
 """
+
+TOKEN_TOTALS_SQL = _TOKENS + "SELECT word, count(*) AS n FROM tokens GROUP BY word"
+
+INGEST_MESSAGES_SQL = """
+SELECT DISTINCT ON (partition, "offset") partition, "offset", ts, value,
+       CAST(floor(epoch_us(ts) / 2000000) AS BIGINT) AS batch_id
+FROM topic_records WHERE topic = 'avg'
+"""

@@ -38,8 +38,12 @@ SMOOTHED_STATE_SCHEMA = (
 
 
 def token_batch_counts(batch_df: DataFrame, batch: Column) -> DataFrame:
-    """``batch_id, word, n`` for the records of one micro-batch."""
+    """``batch_id, word, n`` for the records of one micro-batch.
+
+    A record without a batch (no time) cannot be placed in the sequence and is left out.
+    """
     rows = batch_df.select(batch.alias("batch_id"), F.explode(message_tokens("value")).alias("word"))
+    rows = rows.where(F.col("batch_id").isNotNull())
     return rows.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
