@@ -31,6 +31,10 @@ from quarry.operators.fold import halving_step
 from quarry.sources.topic import batch_of
 from quarry.streaming.state import VersionedSink
 
+# Batches a late record may trail the newest one by: 300 two-second batches, the
+# same ten minutes the stream's de-duplication watermark waits.
+ALLOWANCE = 300
+
 SMOOTHED_STATE_SCHEMA = (
     "word string, count double, settled double, settled_batch bigint, "
     "pending array<struct<batch_id: bigint, n: bigint>>"
@@ -141,7 +145,7 @@ class SmoothedCountsSink(VersionedSink):
         spark,
         root: str,
         batch: Column | None = None,
-        allowance: int = 5,
+        allowance: int = ALLOWANCE,
         per_micro_batch: bool = False,
     ):
         super().__init__(spark, root)

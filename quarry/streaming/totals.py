@@ -14,7 +14,7 @@ from quarry.functions.text import message_tokens
 from quarry.plans.messages import pair_parts
 from quarry.sinks.versions import complete_versions, new_version_path
 from quarry.sources.topic import batch_of
-from quarry.streaming.smoothing import token_batch_counts
+from quarry.streaming.smoothing import ALLOWANCE, token_batch_counts
 from quarry.streaming.state import VersionedSink
 
 
@@ -71,7 +71,7 @@ class BatchCountsSink(VersionedSink):
     schema = "batch_id bigint, word string, n bigint"
     key = ["batch_id", "word"]
 
-    def __init__(self, spark: SparkSession, root: str, output: str, batch: Column | None = None, allowance: int = 5):
+    def __init__(self, spark: SparkSession, root: str, output: str, batch: Column | None = None, allowance: int = ALLOWANCE):
         super().__init__(spark, root)
         self.output = output.rstrip("/")
         self.batch = batch if batch is not None else batch_of("ts")
