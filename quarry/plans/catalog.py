@@ -89,9 +89,27 @@ def uploads_by_category(lines: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     return top_k(category_upload_counts(lines), "uploads", "category", k)
 
 
+def guarded_means(lines: DataFrame, key: str) -> DataFrame:
+    """``key, lines, total_views, avg_views`` over kept lines, for keys with a kept line.
+
+    The bad-number check is folded into the aggregate (a conditional sum and count)
+    rather than applied as a filter: a filter on the split fields would be pushed
+    below the projection and split every line once per predicate.
+    """
+    checked = with_guarded_metrics(complete_rows(video_fields(lines)))
+    ok = F.col("numbers_ok")
+    sums = checked.groupBy(key).agg(
+        F.count(F.when(ok, F.lit(1))).alias("lines"),
+        F.sum(F.when(ok, F.col("views_d"))).alias("total_views"),
+    )
+    return sums.where(F.col("lines") > 0).select(
+        key, "lines", "total_views", (F.col("total_views") / F.col("lines")).alias("avg_views")
+    )
+
+
 def category_avg_views(lines: DataFrame) -> DataFrame:
     """Mean views per line for every category under the two-character guard."""
-    return kept_lines(lines).groupBy("category").agg(F.avg("views_d").alias("avg_views"))
+    return guarded_means(lines, "category").select("category", "avg_views")
 
 
 def top_categories_by_avg_views(lines: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
@@ -185,13 +203,11 @@ def top_uploaders(lines: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
 
 
 def uploader_avg_views(lines: DataFrame) -> DataFrame:
-    return kept_lines(lines).groupBy("uploader").agg(
-        F.count(F.lit(1)).alias("lines"), F.avg("views_d").alias("avg_views")
-    )
+    return guarded_means(lines, "uploader").select("uploader", "lines", "avg_views")
 
 
 def top_uploaders_by_views(lines: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
-    totals = kept_lines(lines).groupBy("uploader").agg(F.sum("views_d").alias("total_views"))
+    totals = guarded_means(lines, "uploader").select("uploader", "total_views")
     return top_k(totals, "total_views", "uploader", k)
 
 

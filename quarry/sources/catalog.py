@@ -33,11 +33,10 @@ def video_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     trimmed = F.rtrim(F.col(value), F.lit("\t"))
     n_fields = (F.length(trimmed) - F.length(F.replace(trimmed, F.lit("\t"), F.lit("")))) + 1
     parts = F.split(trimmed, "\t", _SPLIT_LIMIT)
-    cols = [F.get(F.col("_parts"), i).alias(name) for i, name in enumerate(FIELD_NAMES)]
-    return (
-        lines.select(F.col(value).alias("value"), parts.alias("_parts"), n_fields.alias("n_fields"))
-        .select("value", F.col("n_fields").cast("int").alias("n_fields"), *cols)
-    )
+    fields = [F.get(F.col("_parts"), i).alias(name) for i, name in enumerate(FIELD_NAMES)]
+    return lines.select(
+        F.col(value).alias("value"), n_fields.cast("int").alias("n_fields"), parts.alias("_parts")
+    ).select("value", "n_fields", *fields)
 
 
 def is_short(n_fields: Column | str = "n_fields") -> Column:
