@@ -2,16 +2,17 @@
 
 This is an exponentially weighted mean with weight 1/2. Unrolled, the i-th of m
 values (r = m - i later values) enters the result with weight 2^-(r+1) (the first
-value with 2^-(m-1)). Beyond about 1075 later values that weight is below the
-smallest positive double, so only the last ``TAIL`` values of a key can change the
-result in double arithmetic; older values, and the starting state, vanish exactly.
+value with 2^-(m-1)). A value with ``TAIL`` = 1000 or more later values therefore
+contributes less than 2^-1000 of its size, far below the precision of any result
+the later values produce, so only the last ``TAIL`` values of a key are folded.
 
 The plan therefore never gathers a whole key:
 
 1. ``row_number`` over the key in descending order, filtered to ``<= TAIL``. Spark
-   plans this filter as a window group limit *before* the shuffle, so each map
-   partition forwards at most ``TAIL`` rows per key: a hot key costs one bounded
-   batch per partition, not all of its rows.
+   plans this filter as a window group limit *before* the shuffle (the limit is
+   within ``spark.sql.optimizer.windowGroupLimitThreshold``), so each map partition
+   forwards at most ``TAIL`` rows per key: a hot key costs one bounded batch per
+   partition, not all of its rows.
 2. The surviving tail (at most ``TAIL`` rows per key) is gathered, sorted and folded
    in order with the built-in ``aggregate`` higher-order function, which gives the
    same rounding as a sequential loop.
@@ -24,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TAIL = 1100
+TAIL = 1000
 
 
 def halving_step(state: Column, x: Column) -> Column:
@@ -67,6 +68,6 @@ def halving_fold(
     if initial is None:
         return gathered.select(*keys, fold_sorted(values).alias(out))
     seeded = gathered.join(initial.select(*keys, F.col(initial_col).alias("_init")), keys, "left")
-    # A state older than TAIL values has no weight left in double arithmetic.
+    # A state older than TAIL values has no weight left at double precision.
     start = F.when(F.col("_m") < TAIL, F.col("_init"))
     return seeded.select(*keys, fold_sorted(values, start).alias(out))
