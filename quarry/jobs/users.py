@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.jobs.common import lines_table, table_path
 from quarry.plans import users
@@ -10,6 +11,7 @@ from quarry.session import run_folder
 from quarry.sinks.snapshot import SnapshotTable
 
 TABLE = "user_rows"
+CHECKED_SCHEMA = "value string, id bigint, reputation bigint, reason string"
 BOARD = "rep_board"
 
 
@@ -28,12 +30,20 @@ def board_table(spark: SparkSession, tables_dir: str, root: str) -> SnapshotTabl
 def run_top_ten(spark: SparkSession, lines: DataFrame, board: SnapshotTable, out: str) -> tuple[DataFrame, DataFrame]:
     """The top-ten job: report rejects, rank, upsert the board.
 
-    The ten rows are written once to ``<out>/top`` and both the upsert and the
-    returned DataFrame read them from there, so the dump is ranked once.
+    The dump is parsed once: every row-element line is written to ``<out>/checked``
+    as ``(id, reputation, reason)``, keeping the raw line only for rejected rows, and
+    both the rejects and the ranking read that small table. The ten rows are written
+    once to ``<out>/top`` for the upsert and the returned DataFrame.
     Returns ``(top_ten, new_board)``.
     """
-    users.rejected_user_rows(lines).write.parquet(f"{out}/rejects")
-    users.top_users_by_reputation(lines).write.parquet(f"{out}/top")
+    checked = users.checked_user_rows(lines).select(
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), "id", "reputation", "reason"
+    )
+    checked.write.parquet(f"{out}/checked")
+    parsed = spark.read.schema(CHECKED_SCHEMA).parquet(f"{out}/checked")
+    parsed.where(F.col("reason").isNotNull()).select("value", "reason").write.parquet(f"{out}/rejects")
+    records = parsed.where(F.col("reason").isNull()).select("id", "reputation")
+    users.top_k_distinct(records).write.parquet(f"{out}/top")
     top = spark.read.schema("reputation bigint, id bigint").parquet(f"{out}/top")
     new_board = board.upsert(users.board_rows(top))
     return top, new_board

@@ -68,9 +68,14 @@ def one_user_per_reputation(lines: DataFrame) -> DataFrame:
     return one_row_per_score(parse_user_rows(lines), "reputation", "id").select("reputation", "id")
 
 
+def top_k_distinct(records: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
+    """From ``(id, reputation)`` records: the k highest distinct reputations, greatest id each."""
+    return top_k(one_row_per_score(records, "reputation", "id").select("reputation", "id"), "reputation", "id", k)
+
+
 def top_users_by_reputation(lines: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
     """The k highest distinct reputations, one user (the greatest id) each."""
-    return top_k(one_user_per_reputation(lines), "reputation", "id", k)
+    return top_k_distinct(parse_user_rows(lines), k)
 
 
 def top_users_all_rows(lines: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
