@@ -153,9 +153,13 @@ class SmoothedCountsSink(VersionedSink):
         self.allowance = allowance
         self.per_micro_batch = per_micro_batch
 
-    def apply(self, batch_df: DataFrame, batch_id: int, state: DataFrame) -> DataFrame:
+    def apply(self, batch_df: DataFrame, batch_id: int, state: DataFrame) -> DataFrame | None:
         batch = F.lit(batch_id).cast("bigint") if self.per_micro_batch else self.batch
         counts = self.materialize(token_batch_counts(batch_df, batch), batch_id, "counts")
+        if counts.isEmpty():
+            # Micro-batches without records (e.g. those that only advance the
+            # watermark) leave the table as it is.
+            return None
         # Batches newer than (newest in this micro-batch - allowance) stay pending. A
         # micro-batch of only old records lowers the horizon, which is always safe.
         newest = counts.agg(F.max("batch_id")).first()[0]

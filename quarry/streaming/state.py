@@ -35,9 +35,11 @@ class VersionedSink:
         if self.applied(batch_id):
             return
         new_state = self.apply(batch_df, batch_id, self.table.read())
-        self.table.write(new_state, number=batch_id + 1)
+        if new_state is not None:
+            self.table.write(new_state, number=batch_id + 1)
 
-    def apply(self, batch_df: DataFrame, batch_id: int, state: DataFrame) -> DataFrame:
+    def apply(self, batch_df: DataFrame, batch_id: int, state: DataFrame) -> DataFrame | None:
+        """The state after this micro-batch, or None when the micro-batch changes nothing."""
         raise NotImplementedError
 
     def materialize(self, df: DataFrame, batch_id: int, name: str) -> DataFrame:

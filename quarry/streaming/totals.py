@@ -83,8 +83,10 @@ class BatchCountsSink(VersionedSink):
         _, path = new_version_path(self.spark, self.output, number)
         rows.select("batch_id", "word", "n").write.parquet(path)
 
-    def apply(self, batch_df: DataFrame, batch_id: int, state: DataFrame) -> DataFrame:
+    def apply(self, batch_df: DataFrame, batch_id: int, state: DataFrame) -> DataFrame | None:
         counts = self.materialize(token_batch_counts(batch_df, self.batch), batch_id, "counts")
+        if counts.isEmpty():
+            return None
         held = add_counts(state, counts, ["batch_id", "word"], ["n"])
         newest = held.agg(F.max("batch_id")).first()[0]
         if newest is None:
