@@ -6,8 +6,8 @@ pieces (see ``quarry.functions.text.message_tokens``). A token with a comma is a
 *pair*: the key is the text before the first comma and the value the text after it
 up to the next comma, which must be a 32-bit integer.
 
-These batch forms are the reference results for the streaming jobs, and the
-streaming jobs reuse the same expressions.
+The streaming jobs are checked against these batch forms and reuse the same
+expressions.
 """
 
 from __future__ import annotations
