@@ -130,3 +130,9 @@ SELECT video_id, CASE WHEN age_d <> 0 THEN views_d / age_d END AS view_rate FROM
 VIDEO_RATINGS_SQL = _FIELDS + """
 SELECT video_id, category, rating_d AS rating FROM complete
 """
+
+AVG_VIEWS_CHART_SQL = f"""
+SELECT list(category ORDER BY avg_views DESC, category DESC) AS labels,
+       list(avg_views ORDER BY avg_views DESC, category DESC) AS data
+FROM ({TOP_CATEGORIES_BY_AVG_VIEWS_SQL}) top
+"""

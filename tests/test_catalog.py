@@ -175,3 +175,7 @@ def test_viral_equals_flagship(spark, sf01):
     a = jobs.viral_categories(spark, sf01).collect()
     b = jobs.top_categories_by_avg_views(spark, sf01).collect()
     assert rows_match(a, b)
+
+
+def test_chart_matches_reference_sql(spark, sf01, duck):
+    assert_matches_sql(jobs.avg_views_chart(spark, sf01), duck, catalog_sql.AVG_VIEWS_CHART_SQL)
