@@ -87,7 +87,7 @@ class BatchCountsSink(VersionedSink):
         counts = self.materialize(token_batch_counts(batch_df, self.batch), batch_id, "counts")
         if counts.isEmpty():
             return None
-        held = add_counts(state, counts, ["batch_id", "word"], ["n"])
+        held = self.materialize(add_counts(state, counts, ["batch_id", "word"], ["n"]), batch_id, "held")
         newest = held.agg(F.max("batch_id")).first()[0]
         if newest is None:
             return held
