@@ -26,7 +26,7 @@ from quarry.llm.ordering import saved
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
-OPEN_SEQUENCES = 1024
+OPEN_SEQUENCES = 1 << 16
 #: Pieces that one task packs, on average. Each leaves its last sequences partly filled.
 PIECES_PER_TASK = 100_000
 
@@ -124,12 +124,12 @@ def place_pieces(pieces: DataFrame, key: str = "doc_id", size: int = SEQUENCE_TO
     """``pieces`` with the ``sequence_id`` and ``offset`` of each.
 
     Columns ``piece`` and ``length`` are needed; others are carried along. Pieces are
-    spread evenly over tasks and packed in a scrambled order, in which best fit wastes
-    little. The result does not depend on the rows' order.
+    spread evenly over tasks, and each packs the longest first, which wastes least as long
+    as its sequences can stay open. The result does not depend on the rows' order.
     """
     tasks = max(1, round(pieces.count() / PIECES_PER_TASK))
     scrambled = F.xxhash64(key, "piece")
-    dealt = pieces.repartition(tasks, scrambled).sortWithinPartitions(scrambled, key, "piece")
+    dealt = pieces.repartition(tasks, scrambled).sortWithinPartitions(F.desc("length"), scrambled, key, "piece")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = OpenSequences(size, open_sequences)
