@@ -46,10 +46,11 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.token_bytes = {i: t for t, i in ranks.items()}
-        #: The length of the longest token that begins with two given bytes.
+        #: The length of the longest token that begins with three given bytes.
         self.reach: dict[bytes, int] = {}
         for token in ranks:
-            self.reach[token[:2]] = max(self.reach.get(token[:2], 1), len(token))
+            if len(token) > 2:
+                self.reach[token[:3]] = max(self.reach.get(token[:3], 3), len(token))
         self.arcs: dict[int, bool] = {}
         self.edges: tuple[dict, dict] = ({}, {})
         self.halves: dict[bytes, tuple[bytes, bytes] | None] = {}
@@ -110,7 +111,7 @@ class Transducer:
         out: list[int] = []
         closed: set[int] = set()
         while at < size:
-            ahead = word[at : at + reach.get(word[at : at + 2], 1)]
+            ahead = word[at : at + reach.get(word[at : at + 3], 2)]
             while ahead:
                 token = ranks.get(ahead)
                 if token is not None and at + len(ahead) not in closed:
@@ -150,16 +151,25 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int]):
         self.words = _Words(Transducer(ranks))
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.tokens = [b""] * (max(ranks.values()) + 1)
+        tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
-            self.tokens[rank] = token
+            tokens[rank] = token
+        self.tokens = pa.array(tokens, pa.binary())
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         return b"".join(map(self.words.__getitem__, self.split(text)))
 
     def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        return b"".join(self.tokens.take(pa.array(ids, pa.int32())).to_pylist())
+
+    def decode_lists(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids. Arrow puts the tokens' bytes side by side, so only
+        the borders between lists are left to find."""
+        parts = self.tokens.take(lists.values)
+        borders = np.frombuffer(parts.buffers()[1], np.int32)[parts.offset :][lists.offsets.to_numpy()]
+        borders = pa.py_buffer(np.ascontiguousarray(borders))
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, borders, parts.buffers()[2]])
 
     def decode_stream(self, chunks: Iterable[Iterable[int]]) -> Iterator[str]:
         """Text of each chunk of ids as soon as its characters are complete.
@@ -196,7 +206,8 @@ def encode(text: Column, rank_lines: bytes) -> Column:
         encoder = codec(rank_lines)
         return _lists([encoder.encode(t) if t else b"" for t in texts.to_pylist()])
 
-    return ids(text)
+    # Without this mark, Spark would encode anew inside each function of the ids.
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, rank_lines: bytes) -> Column:
@@ -204,8 +215,7 @@ def decode(ids: Column, rank_lines: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        decoder = codec(rank_lines)
-        return pa.array([decoder.decode(x.tolist()) for x in each_list(lists)], pa.binary())
+        return codec(rank_lines).decode_lists(lists)
 
     return decoded(ids)
 

@@ -74,7 +74,8 @@ def fingerprints(text: Column, width: int = WIDTH) -> Column:
     def made(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(t.as_py(), width).hex() for t in texts], pa.string())
 
-    return made(text)
+    # Without this mark, Spark would make it anew inside each function of a fingerprint.
+    return made.asNondeterministic()(text)
 
 
 @F.arrow_udf(T.DoubleType())
