@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Bytes of a word up to which its encoding is remembered, and how many words are.
 CACHED_WORD_CHARS = 48
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 #: Arcs kept at a time; beyond it, they are worked out anew.
 CACHED_ARCS = 500_000
 
@@ -204,7 +204,7 @@ def encode(text: Column, rank_lines: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         encoder = codec(rank_lines)
-        return _lists([encoder.encode(t) if t else b"" for t in texts.to_pylist()])
+        return _lists([encoder.encode(t) if (t := x.as_py()) else b"" for x in texts])
 
     # Without this mark, Spark would encode anew inside each function of the ids.
     return ids.asNondeterministic()(text)
