@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.ordering import saved
+
 #: Payloads from this size on are stored once.
 LEAST_REVISIT_BYTES = 1000
 
@@ -73,6 +75,8 @@ def write_captures(captures: DataFrame, folder: str, key: str, url: str, payload
         .where("n > 1")
         .select(F.col("digest").alias("stored_digest"), "first_key")
     )
+    # Read back from files, its size is known: if it is small, the pages are not shuffled.
+    stored = saved(stored, "stored-payloads")
     rows = rows.withColumn("digest", F.sha1("body"))
     rows = rows.join(stored, F.col("digest") == F.col("stored_digest"), "left")
     revisits = F.coalesce(F.col("first_key") != F.col("key"), F.lit(False))
