@@ -28,13 +28,15 @@ BLOCK = 4096
 
 
 @lru_cache(maxsize=1)
-def _variates() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """r, ln c and b for each draw and place, and the value they give a term of weight 1."""
+def _variates() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """r and b for each draw and place, and the value that they and c give a term of weight 1."""
     random = np.random.Generator(np.random.PCG64(20))
-    r = random.gamma(2.0, size=(DRAWS, PLACES)).astype(np.float32)
-    c = np.log(random.gamma(2.0, size=(DRAWS, PLACES))).astype(np.float32)
-    b = random.random((DRAWS, PLACES), np.float32)
-    return r, c, b, c - r * (1 - b)
+    shape = (DRAWS, PLACES)
+    r = random.standard_gamma(2.0, shape, np.float32)
+    b = random.random(shape, np.float32)
+    plain = np.log(random.standard_gamma(2.0, shape, np.float32))
+    plain -= r * (1 - b)
+    return r, b, plain
 
 
 def fingerprint(text: str | None, width: int = WIDTH) -> bytes:
@@ -43,7 +45,7 @@ def fingerprint(text: str | None, width: int = WIDTH) -> bytes:
     terms, weights = np.unique(shingle_numbers(text, width), return_counts=True)
     best = np.full(PLACES, np.inf, np.float32)
     winner = np.zeros(PLACES, np.uint64)
-    r, c, b, plain = _variates()
+    r, b, plain = _variates()
     for at in range(0, len(terms), BLOCK):
         block, weight = terms[at : at + BLOCK], weights[at : at + BLOCK]
         draw = (block >> np.uint64(48)).astype(np.int64)
@@ -54,7 +56,7 @@ def fingerprint(text: str | None, width: int = WIDTH) -> bytes:
             own = draw[many]
             log = np.log(weight[many]).astype(np.float32)[:, None]
             step = np.floor(log / r[own] + b[own])
-            values[many] = c[own] - r[own] * (step - b[own] + 1)
+            values[many] -= r[own] * step
             marks[many] = step.astype(np.uint64)
         at_least = values.argmin(0)
         least = values[at_least, np.arange(PLACES)]
