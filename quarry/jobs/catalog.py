@@ -33,18 +33,18 @@ def ranked_report(
     metric: str,
     name: str,
     k: int = catalog.REPORT_SIZE,
-    with_rejects: bool = True,
+    rejects: DataFrame | None = None,
 ) -> DataFrame:
     """Run a top-k report the way the catalog jobs publish it.
 
-    1. rejected lines go to ``<run>/rejects`` (parquet: value, reason);
+    1. rejected lines go to ``<run>/rejects`` (parquet: value, reason); by default, those
+       that a report of numbers can't use;
     2. the full per-key table is written as sorted ``key<TAB>value`` lines to ``<run>/result``;
     3. the top k rows are ranked from that small written table, so the raw catalog
        is aggregated once.
     """
     out = run_folder(spark, name)
-    if with_rejects:
-        catalog.rejected_video_rows(lines).write.parquet(f"{out}/rejects")
+    (catalog.rejected_video_rows(lines) if rejects is None else rejects).write.parquet(f"{out}/rejects")
     value_type = dict(full_table.dtypes)[metric]
     folder = write_kv_text(full_table, key, metric, f"{out}/result")
     written = read_kv_folder(spark, folder, key, metric, value_type)
@@ -67,17 +67,24 @@ def viral_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _short_lines(lines: DataFrame) -> DataFrame:
+    """What the count reports reject: they read no numbers."""
+    return catalog.rejected_video_rows(lines).where("reason = 'short'")
+
+
 def uploads_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir)
     return ranked_report(
-        spark, lines, catalog.category_upload_counts(lines), "category", "uploads", "most_uploads"
+        spark, lines, catalog.category_upload_counts(lines), "category", "uploads", "most_uploads",
+        rejects=_short_lines(lines),
     )
 
 
 def top_uploaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir)
     return ranked_report(
-        spark, lines, catalog.uploader_upload_counts(lines), "uploader", "uploads", "top_uploaders"
+        spark, lines, catalog.uploader_upload_counts(lines), "uploader", "uploads", "top_uploaders",
+        rejects=_short_lines(lines),
     )
 
 

@@ -159,7 +159,8 @@ def approx_distinct_uploaders_by_category(lines: DataFrame, lg_nom_entries: int
     the relative standard error is about 1/sqrt(16384) < 1%. Sketches merge, so the
     aggregate is partial on the map side like any other.
     """
-    rows = complete_rows(video_fields(lines)).select("category", "uploader")
+    # Sketches ignore empty strings, so an empty uploader name needs the prefix to count.
+    rows = complete_rows(video_fields(lines)).select("category", F.concat(F.lit("@"), "uploader").alias("uploader"))
     return rows.groupBy("category").agg(
         F.theta_sketch_estimate(F.theta_sketch_agg("uploader", lg_nom_entries))
         .cast("double")

@@ -49,8 +49,9 @@ def read_kv_folder(
     spark: SparkSession, folder: str, key: str = "key", value: str = "value", value_type: str = "string"
 ) -> DataFrame:
     """Read one result folder (all part files) with a fixed schema."""
-    lines = spark.read.schema("value string").text(folder)
-    pattern = "^(.*)\\t([^\\t]*)\\z"
+    lines = spark.read.schema("value string").option("lineSep", "\n").text(folder)
+    # A key may hold any character but a line feed, also other line separators.
+    pattern = "(?s)^(.*)\\t([^\\t]*)\\z"
     return lines.select(
         F.regexp_extract("value", pattern, 1).alias(key),
         F.regexp_extract("value", pattern, 2).try_cast(value_type).alias(value),

@@ -1,8 +1,7 @@
 """Structured Streaming jobs over the message topic.
 
 Every job reads the topic as a stream with a fixed schema, keeps only the
-subscribed topic, drops re-deliveries of a ``(partition, offset)`` within the
-watermark, and hands each micro-batch to a sink. Progress is checkpointed under the
+subscribed topic, drops re-deliveries of a ``(partition, offset)``, and hands each micro-batch to a sink. Progress is checkpointed under the
 session's shared work folder, so a stopped or failed query resumes where it left
 off; the sinks skip micro-batches they have already applied.
 
@@ -19,16 +18,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.sources.topic import batch_of, read_topic_stream, subscribed
 
-DEDUP_DELAY = "10 minutes"
 LIVE_TRIGGER = "2 seconds"
 
 
 def topic_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, delay: str = DEDUP_DELAY
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Subscribed records of a replayed topic folder, each (partition, offset) once."""
+    """Subscribed records of a replayed topic folder, each (partition, offset) once.
+
+    There is no watermark, so a record counts however late it comes. The keys seen so far
+    are kept in the state store on disk.
+    """
     records = subscribed(read_topic_stream(spark, path, max_files_per_trigger))
-    return records.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
+    return records.dropDuplicates(["partition", "offset"])
 
 
 def run_until_caught_up(stream: DataFrame, sink, checkpoint: str, name: str | None = None) -> None:
