@@ -1,73 +1,35 @@
 """The halving fold: per key, in order, ``s = x1`` then ``s = (s + x) / 2``.
 
-This is an exponentially weighted mean with weight 1/2. Unrolled, the i-th of m
-values (r = m - i later values) enters the result with weight 2^-(r+1) (the first
-value with 2^-(m-1)). A value with ``TAIL`` = 1000 or more later values therefore
-contributes less than 2^-1000 of its size, far below the precision of any result
-the later values produce, so only the last ``TAIL`` values of a key are folded.
-
-The plan therefore never gathers a whole key:
-
-1. ``row_number`` over the key in descending order, filtered to ``<= TAIL``. Spark
-   plans this filter as a window group limit *before* the shuffle (the limit is
-   within ``spark.sql.optimizer.windowGroupLimitThreshold``), so each map partition
-   forwards at most ``TAIL`` rows per key: a hot key costs one bounded batch per
-   partition, not all of its rows.
-2. The surviving tail (at most ``TAIL`` rows per key) is gathered, sorted and folded
-   in order with the built-in ``aggregate`` higher-order function, which gives the
-   same rounding as a sequential loop.
+This is a weighted sum: a value with r later values has the weight 2^-(r+1), and the first
+value twice that. So a key's values need not be gathered and folded one by one: a window
+counts the later values, and a sum with map-side combine does the rest. Every value counts,
+however many follow it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-TAIL = 1000
-
-
-def halving_step(state: Column, x: Column) -> Column:
-    return F.when(state.isNull(), x).otherwise((state + x) / F.lit(2.0))
-
-
-def fold_sorted(values: Column, initial: Column | None = None) -> Column:
-    """Fold an array of doubles, oldest first, starting from ``initial`` (or the first value)."""
-    start = initial.cast("double") if initial is not None else F.lit(None).cast("double")
-    return F.aggregate(values, start, halving_step)
-
 
 def halving_fold(
-    df: DataFrame,
-    key: str | Sequence[str],
-    order: str | Sequence[str],
-    value: str,
-    out: str = "halved",
-    initial: DataFrame | None = None,
-    initial_col: str = "state",
+    df: DataFrame, key: str | Sequence[str], order: str | Sequence[str], value: str, out: str = "halved"
 ) -> DataFrame:
     """One row per key: the halving fold of ``value`` in ascending ``order``.
 
-    ``initial`` (key columns plus ``initial_col``) seeds keys that already have a
-    state: the first value then halves into it instead of replacing it.
+    ``order`` should tell the rows of a key apart. The window sorts a key in one task and
+    spills to disk where it is large; it holds no more than a few rows at a time.
     """
     keys = [key] if isinstance(key, str) else list(key)
     orders = [order] if isinstance(order, str) else list(order)
     latest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in orders])
-    tail = (
-        df.select(*keys, *orders, F.col(value).cast("double").alias("_x"))
-        .withColumn("_rn", F.row_number().over(latest_first))
-        .where(F.col("_rn") <= TAIL)
-    )
-    gathered = tail.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in orders], F.col("_x")))).alias("_seq"),
-        F.max("_rn").alias("_m"),
+    ranked = df.select(*keys, *orders, F.col(value).cast("double").alias("_x")).select(
+        *keys,
+        "_x",
+        F.row_number().over(latest_first).alias("_place"),
+        F.lead(F.lit(1)).over(latest_first).isNull().alias("_first"),
     )
-    values = F.transform("_seq", lambda e: e["_x"])
-    if initial is None:
-        return gathered.select(*keys, fold_sorted(values).alias(out))
-    seeded = gathered.join(initial.select(*keys, F.col(initial_col).alias("_init")), keys, "left")
-    # A state older than TAIL values has no weight left at double precision.
-    start = F.when(F.col("_m") < TAIL, F.col("_init"))
-    return seeded.select(*keys, fold_sorted(values, start).alias(out))
+    exponent = F.when(F.col("_first"), F.lit(1) - F.col("_place")).otherwise(-F.col("_place"))
+    return ranked.groupBy(*keys).agg(F.sum(F.col("_x") * F.pow(F.lit(2.0), exponent)).alias(out))

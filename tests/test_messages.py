@@ -96,3 +96,8 @@ def test_fold_long_history_matches_loop(spark):
 )
 def test_matches_reference_sql(spark, sf01, duck, name):
     assert_matches_sql(getattr(jobs, name)(spark, sf01), duck, getattr(messages_sql, name.upper() + "_SQL"))
+
+
+def test_halving_fold_counts_values_far_back(spark):
+    df = spark.createDataFrame([("k", i, 7.0 if i == 0 else 0.0) for i in range(1021)], "key string, i int, x double")
+    assert halving_fold(df, "key", "i", "x").first()["halved"] == 7.0 * 2.0**-1020

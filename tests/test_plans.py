@@ -41,9 +41,9 @@ def test_no_python_in_batch_plans(spark, sf01, job):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_fold_limits_each_key_before_the_shuffle(spark, sf01):
+def test_fold_drops_no_value_of_a_key(spark, sf01):
     plan = _plan(messages.halving_mean_by_key(spark, sf01))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "WindowGroupLimit" not in plan and "collect_list" not in plan
 
 
 def test_aggregates_are_partial(spark, sf01):
