@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.jobs.common import lines_table
 from quarry.operators.ranking import top_k
 from quarry.plans import catalog
-from quarry.session import run_folder
+from quarry.session import run_folder, work_root
 from quarry.sinks.chart import write_chart_json
 from quarry.sinks.text import read_kv_folder, write_kv_text
 
@@ -95,6 +95,17 @@ def avg_views_result_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_kv_folder(spark, folder, "category", "avg_views", "double")
 
 
+def top_uploaders_by_avg_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five uploaders with the highest mean views, among those with ten lines or more.
+
+    The means of all of these are written as a new version of one named result, which
+    readers then take instead of an earlier run's.
+    """
+    means = catalog.steady_uploader_means(_lines(spark, tables_dir))
+    write_kv_text(means, "uploader", "avg_views", f"{work_root(spark)}/quarry/uploader-mean-views")
+    return means.orderBy(F.desc("avg_views"), F.desc("uploader")).limit(catalog.REPORT_SIZE)
+
+
 def avg_views_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart series of the flagship report, also written as a JSON document."""
     chart = catalog.avg_views_chart(_lines(spark, tables_dir))

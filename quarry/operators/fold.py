@@ -10,10 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def halving_step(state: Column, x: Column) -> Column:
+    """One step of the fold, for states that take values as they come."""
+    return F.when(state.isNull(), x).otherwise((state + x) / F.lit(2.0))
+
+
 def halving_fold(
     df: DataFrame, key: str | Sequence[str], order: str | Sequence[str], value: str, out: str = "halved"
 ) -> DataFrame:

@@ -207,6 +207,11 @@ def uploader_avg_views(lines: DataFrame) -> DataFrame:
     return guarded_means(lines, "uploader").select("uploader", "lines", "avg_views")
 
 
+def steady_uploader_means(lines: DataFrame, least_lines: int = 10) -> DataFrame:
+    """Mean views of the uploaders with enough kept lines for a mean to say something."""
+    return uploader_avg_views(lines).where(F.col("lines") >= least_lines)
+
+
 def top_uploaders_by_views(lines: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     totals = guarded_means(lines, "uploader").select("uploader", "total_views")
     return top_k(totals, "total_views", "uploader", k)
