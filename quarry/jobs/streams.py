@@ -1,9 +1,9 @@
 """Table-level entry points for the streaming jobs over ``topic_records``.
 
-Each function replays the exported topic as a stream, runs the job until it has
-caught up with everything available, and returns the job's serving table (or
-landed output) as it stands at the end. Checkpoints and tables live in a fresh
-folder of the session's shared work folder.
+Each function replays the exported topic as a stream, runs the job until it has caught up
+with everything available, and returns the job's table as it stands then. Checkpoint and
+tables lie under ``root``: a later call on the same root reads only what is new. Without a
+root, a job takes a fresh folder of the session's shared work folder.
 """
 
 from __future__ import annotations
@@ -12,68 +12,75 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.jobs.common import table_path
 from quarry.session import run_folder
-from quarry.streaming.smoothing import SmoothedCountsSink
+from quarry.streaming.sliced import SlicedSink
 from quarry.streaming.topic_jobs import (
-    land_messages,
-    read_landed,
+    LandedMessages,
+    landing,
     run_until_caught_up,
     start_live,
     topic_stream,
 )
-from quarry.streaming.totals import BatchCountsSink, RunningMeanSink, TokenTotalsSink
+from quarry.streaming.totals import (
+    BatchCountsSink,
+    HalvingMeanSink,
+    LiveSmoothedCountsSink,
+    RunningMeanSink,
+    SmoothedCountsSink,
+    TokenTotalsSink,
+)
 
 TABLE = "topic_records"
 
 
-def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topic_stream(spark, table_path(tables_dir, TABLE))
+def _caught_up(spark: SparkSession, tables_dir: str, kind: type[SlicedSink], name: str, root: str | None) -> DataFrame:
+    out = root or run_folder(spark, name)
+    sink = kind(spark, f"{out}/serving")
+    step = landing(LandedMessages(spark, f"{out}/landed"), sink)
+    run_until_caught_up(topic_stream(spark, table_path(tables_dir, TABLE)), step, f"{out}/checkpoint")
+    return sink.serving()
 
 
-def stream_smoothed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_smoothed_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Serving table of halving-smoothed per-batch token counts."""
-    out = run_folder(spark, "stream_smoothed_counts")
-    sink = SmoothedCountsSink(spark, f"{out}/serving")
-    run_until_caught_up(_topic(spark, tables_dir), sink, f"{out}/checkpoint")
-    return sink.serving()
+    return _caught_up(spark, tables_dir, SmoothedCountsSink, "stream_smoothed_counts", root)
 
 
-def live_stream_smoothed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The smoothing job with 2-second processing-time micro-batches as its batches."""
-    out = run_folder(spark, "live_stream_smoothed_counts")
-    sink = SmoothedCountsSink(spark, f"{out}/serving", per_micro_batch=True)
-    query = start_live(_topic(spark, tables_dir), sink, f"{out}/checkpoint")
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return sink.serving()
+def stream_token_totals(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Serving table of every token's cumulative count."""
+    return _caught_up(spark, tables_dir, TokenTotalsSink, "stream_token_totals", root)
 
 
-def stream_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = run_folder(spark, "stream_token_totals")
-    sink = TokenTotalsSink(spark, f"{out}/serving")
-    run_until_caught_up(_topic(spark, tables_dir), sink, f"{out}/checkpoint")
-    return sink.read()
+def stream_running_mean_by_key(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Serving table of the mean pair value per key."""
+    return _caught_up(spark, tables_dir, RunningMeanSink, "stream_running_mean_by_key", root)
 
 
-def stream_running_mean_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = run_folder(spark, "stream_running_mean_by_key")
-    sink = RunningMeanSink(spark, f"{out}/serving")
-    run_until_caught_up(_topic(spark, tables_dir), sink, f"{out}/checkpoint")
-    return sink.serving()
+def stream_batch_token_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Per-batch token counts, one row for each batch and token."""
+    return _caught_up(spark, tables_dir, BatchCountsSink, "stream_batch_token_counts", root)
+
+
+def stream_halving_mean_by_key(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Serving table of the pair values per key, folded by halving in the order of arrival."""
+    return _caught_up(spark, tables_dir, HalvingMeanSink, "stream_halving_mean_by_key", root)
 
 
-def stream_batch_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-batch token counts, every batch emitted once; held batches drain at the end."""
-    out = run_folder(spark, "stream_batch_token_counts")
-    sink = BatchCountsSink(spark, f"{out}/held", f"{out}/emitted")
-    run_until_caught_up(_topic(spark, tables_dir), sink, f"{out}/checkpoint")
-    sink.drain()
-    return sink.emitted()
+def live_stream_smoothed_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The smoothing job with 2-second processing-time micro-batches as its batches."""
+    out = root or run_folder(spark, "live_stream_smoothed_counts")
+    sink = LiveSmoothedCountsSink(spark, f"{out}/serving")
+    step = landing(LandedMessages(spark, f"{out}/landed"), sink)
+    query = start_live(topic_stream(spark, table_path(tables_dir, TABLE)), step, f"{out}/checkpoint")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return sink.serving()
 
 
-def ingest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_messages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Land each subscribed record once, tagged with its 2-second batch."""
-    out = run_folder(spark, "ingest_messages")
-    land_messages(_topic(spark, tables_dir), f"{out}/landed", f"{out}/checkpoint")
-    return read_landed(spark, f"{out}/landed")
+    out = root or run_folder(spark, "ingest_messages")
+    landed = LandedMessages(spark, f"{out}/landed")
+    run_until_caught_up(topic_stream(spark, table_path(tables_dir, TABLE)), landing(landed), f"{out}/checkpoint")
+    return landed.read()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numbers import int32_or_null
 from quarry.functions.text import message_tokens as tokens_of
 from quarry.operators.fold import halving_fold
-from quarry.sources.topic import batch_of
+from quarry.sources.topic import batch_of, slice_of
 
 
 def message_tokens(messages: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def batch_token_counts(messages: DataFrame) -> DataFrame:
 
 def smoothed_counts(batch_counts: DataFrame) -> DataFrame:
     """Per token: fold its per-batch counts by halving, batches in increasing id."""
-    return halving_fold(batch_counts, "word", "batch_id", "n", out="count")
+    return halving_fold(batch_counts, "word", "batch_id", "n", slice_of("batch_id"), out="count")
 
 
 def smoothed_counts_batch(messages: DataFrame) -> DataFrame:
@@ -82,15 +82,22 @@ def running_mean_by_key(messages: DataFrame) -> DataFrame:
     )
 
 
-def halving_mean_by_key(messages: DataFrame) -> DataFrame:
-    """Per pair key: values folded by halving in arrival order (ts, partition, offset, pos)."""
+ARRIVAL = ("ts", "partition", "offset", "pos")
+
+
+def arrived_pairs(messages: DataFrame) -> DataFrame:
+    """One row per pair with the place it arrived at: ts, partition, offset, pos, key, v."""
     _, key, value = pair_parts()
-    parsed = (
+    return (
         messages.select("partition", "offset", "ts", F.posexplode(tokens_of("value")).alias("pos", "word"))
-        .select("ts", "partition", "offset", "pos", key.alias("key"), value.alias("v"))
+        .select(*ARRIVAL, key.alias("key"), value.alias("v"))
         .where(F.col("v").isNotNull())
     )
-    return halving_fold(parsed, "key", ["ts", "partition", "offset", "pos"], "v", out="halved")
+
+
+def halving_mean_by_key(messages: DataFrame) -> DataFrame:
+    """Per pair key: values folded by halving in arrival order (ts, partition, offset, pos)."""
+    return halving_fold(arrived_pairs(messages), "key", ARRIVAL, "v", slice_of(batch_of("ts")))
 
 
 def value_pair_means(messages: DataFrame) -> DataFrame:

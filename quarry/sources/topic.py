@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 TOPIC_SCHEMA = "topic string, partition int, offset bigint, ts timestamp, key string, value string"
 SUBSCRIBED_TOPIC = "avg"
 BATCH_MICROS = 2_000_000
+# Batches that are kept and summarised together: five minutes of them.
+SLICE_BATCHES = 150
 
 
 def batch_of(ts: Column | str = "ts", micros: int = BATCH_MICROS) -> Column:
@@ -25,6 +27,12 @@ def batch_of(ts: Column | str = "ts", micros: int = BATCH_MICROS) -> Column:
     return F.floor(F.unix_micros(col) / F.lit(micros)).cast("bigint")
 
 
+def slice_of(batch: Column | str) -> Column:
+    """The slice that a batch belongs to; batches without a time share slice -1."""
+    col = F.col(batch) if isinstance(batch, str) else batch
+    return F.coalesce(F.floor(col / F.lit(SLICE_BATCHES)).cast("bigint"), F.lit(-1).cast("bigint"))
+
+
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """An exported topic as a batch DataFrame with a fixed schema."""
     return spark.read.schema(TOPIC_SCHEMA).parquet(path)
@@ -47,10 +55,17 @@ def read_topic_stream(
     return reader.parquet(path)
 
 
-def read_kafka_stream(spark: SparkSession, servers: str, topic: str = SUBSCRIBED_TOPIC) -> DataFrame:
-    """The same columns from a Kafka broker (requires the Kafka connector)."""
+def read_kafka_stream(
+    spark: SparkSession, servers: str, topic: str = SUBSCRIBED_TOPIC, options: dict[str, str] | None = None
+) -> DataFrame:
+    """The same columns from a Kafka broker (requires the Kafka connector).
+
+    ``options`` go to the reader as they are, such as ``startingOffsets`` and
+    ``maxOffsetsPerTrigger``.
+    """
     raw = (
         spark.readStream.format("kafka")
+        .options(**(options or {}))
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .load()
@@ -71,5 +86,6 @@ def subscribed(records: DataFrame, topic: str = SUBSCRIBED_TOPIC) -> DataFrame:
 
 
 def delivered_once(records: DataFrame) -> DataFrame:
-    """Each ``(partition, offset)`` once (batch form: re-deliveries are exact copies)."""
-    return records.dropDuplicates(["partition", "offset"])
+    """Each ``(partition, offset)`` once. Re-deliveries are exact copies, so whole rows are
+    compared, which hashes them instead of sorting."""
+    return records.distinct()

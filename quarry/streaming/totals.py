@@ -1,8 +1,7 @@
-"""Additive streaming sinks: cumulative token counts, running means, per-batch counts.
+"""Sinks that keep results over the messages of a topic up to date as the stream runs.
 
-Each micro-batch is reduced with a partial aggregate to one row per key and merged
-into the keyed state by addition, so the result does not depend on where the
-stream is cut into micro-batches and a hot key costs one row per partition.
+Each is a :class:`~quarry.streaming.sliced.SlicedSink`: it equals its batch form in
+``quarry.plans.messages`` after every micro-batch.
 """
 
 from __future__ import annotations
@@ -11,99 +10,122 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import message_tokens
-from quarry.plans.messages import pair_parts
-from quarry.sinks.versions import complete_versions, new_version_path
-from quarry.sources.topic import batch_of
-from quarry.streaming.smoothing import ALLOWANCE, token_batch_counts
-from quarry.streaming.state import VersionedSink
+from quarry.operators.fold import halving_parts, join_halving_parts
+from quarry.plans.messages import ARRIVAL, arrived_pairs
+from quarry.sources.topic import batch_of, slice_of
+from quarry.streaming.sliced import SlicedSink
 
 
-def add_counts(state: DataFrame, delta: DataFrame, key: list[str], measures: list[str]) -> DataFrame:
-    """Full outer merge of ``delta`` into ``state``, adding the measures."""
-    joined = state.alias("o").join(delta.alias("d"), key, "full_outer")
-    sums = [
-        (F.coalesce(F.col(f"o.{m}"), F.lit(0)) + F.coalesce(F.col(f"d.{m}"), F.lit(0))).alias(m)
-        for m in measures
-    ]
-    return joined.select(*key, *sums)
+class MessageSink(SlicedSink):
+    """A sink whose slices are cut by record time."""
 
+    def slice_column(self, micro_batch: int) -> Column:
+        return slice_of(batch_of("ts"))
 
-class TokenTotalsSink(VersionedSink):
-    """Serving table of every token's cumulative count (``word, n``)."""
 
-    schema = "word string, n bigint"
-    key = "word"
+class TokenTotalsSink(MessageSink):
+    """Every token's cumulative count (``word, n``)."""
 
-    def apply(self, batch_df: DataFrame, batch_id: int, state: DataFrame) -> DataFrame:
-        rows = batch_df.select(F.explode(message_tokens("value")).alias("word"))
-        delta = rows.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-        return add_counts(state, delta, ["word"], ["n"])
+    entry_schema = summary_schema = "word string, n bigint"
+
+    def entries(self, records: DataFrame, micro_batch: int) -> DataFrame:
+        rows = records.select(
+            self.slice_column(micro_batch).alias("slice"), F.explode(message_tokens("value")).alias("word")
+        )
+        return rows.groupBy("slice", "word").agg(F.count(F.lit(1)).alias("n"))
+
+    def summarise(self, entries: DataFrame) -> DataFrame:
+        return entries.groupBy("slice", "word").agg(F.sum("n").alias("n"))
+
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class RunningMeanSink(VersionedSink):
-    """Serving table of the mean pair value per key (``key, n, total, mean``)."""
+class RunningMeanSink(MessageSink):
+    """The number and mean of the pair values per key (``key, n, mean``)."""
 
-    schema = "key string, n bigint, total bigint, mean double"
-    key = "key"
+    entry_schema = summary_schema = "key string, n bigint, total bigint"
 
-    def apply(self, batch_df: DataFrame, batch_id: int, state: DataFrame) -> DataFrame:
-        tokens = batch_df.select(F.explode(message_tokens("value")).alias("word"))
-        _, key, value = pair_parts()
-        pairs = tokens.select(key.alias("key"), value.alias("v")).where(F.col("v").isNotNull())
-        delta = pairs.groupBy("key").agg(
+    def entries(self, records: DataFrame, micro_batch: int) -> DataFrame:
+        pairs = arrived_pairs(records).select(self.slice_column(micro_batch).alias("slice"), "key", "v")
+        return pairs.groupBy("slice", "key").agg(
             F.count(F.lit(1)).alias("n"), F.sum(F.col("v").cast("bigint")).alias("total")
         )
-        merged = add_counts(state.select("key", "n", "total"), delta, ["key"], ["n", "total"])
-        return merged.select("key", "n", "total", (F.col("total") / F.col("n")).alias("mean"))
 
-    def serving(self) -> DataFrame:
-        return self.read().select("key", "n", "mean")
+    def summarise(self, entries: DataFrame) -> DataFrame:
+        return entries.groupBy("slice", "key").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
 
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        sums = summaries.groupBy("key").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        return sums.select("key", "n", (F.col("total") / F.col("n")).alias("mean"))
 
-class BatchCountsSink(VersionedSink):
-    """Per-batch token counts, each batch emitted once when it can no longer change.
 
-    Counts of batches newer than ``newest - allowance`` are held in the state; older
-    ones are appended to the output as one folder per micro-batch. ``drain()`` emits
-    what is still held once the input has ended.
+class BatchCountsSink(SlicedSink):
+    """Each token's count in each batch (``batch_id, word, n``), one row for both.
+
+    ``batch`` gives a record its batch (default: the 2-second interval of ``ts``). A record
+    that comes late adds to the row that is there.
     """
 
-    schema = "batch_id bigint, word string, n bigint"
-    key = ["batch_id", "word"]
+    entry_schema = summary_schema = "batch_id bigint, word string, n bigint"
 
-    def __init__(self, spark: SparkSession, root: str, output: str, batch: Column | None = None, allowance: int = ALLOWANCE):
+    def __init__(self, spark: SparkSession, root: str, batch: Column | None = None):
         super().__init__(spark, root)
-        self.output = output.rstrip("/")
         self.batch = batch if batch is not None else batch_of("ts")
-        self.allowance = allowance
-
-    def _emit(self, rows: DataFrame, number: int) -> None:
-        if any(n == number for n, _ in complete_versions(self.spark, self.output)):
-            return
-        _, path = new_version_path(self.spark, self.output, number)
-        rows.select("batch_id", "word", "n").write.parquet(path)
-
-    def apply(self, batch_df: DataFrame, batch_id: int, state: DataFrame) -> DataFrame | None:
-        counts = self.materialize(token_batch_counts(batch_df, self.batch), batch_id, "counts")
-        if counts.isEmpty():
-            return None
-        held = self.materialize(add_counts(state, counts, ["batch_id", "word"], ["n"]), batch_id, "held")
-        newest = held.agg(F.max("batch_id")).first()[0]
-        if newest is None:
-            return held
-        done = F.col("batch_id") <= F.lit(newest - self.allowance)
-        self._emit(held.where(done), batch_id + 1)
-        return held.where(~done)
-
-    def drain(self) -> None:
-        """Emit every held batch (end of input) and leave the state empty."""
-        versions = self.table.versions()
-        number = (versions[-1][0] if versions else 0) + 1
-        self._emit(self.read(), number)
-        self.table.write(self.read().limit(0), number=number)
-
-    def emitted(self) -> DataFrame:
-        paths = [p for _, p in complete_versions(self.spark, self.output)]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def batch_column(self, micro_batch: int) -> Column:
+        return self.batch
+
+    def slice_column(self, micro_batch: int) -> Column:
+        return slice_of(self.batch_column(micro_batch))
+
+    def entries(self, records: DataFrame, micro_batch: int) -> DataFrame:
+        rows = records.select(
+            self.batch_column(micro_batch).alias("batch_id"), F.explode(message_tokens("value")).alias("word")
+        )
+        counts = rows.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("n"))
+        return counts.withColumn("slice", slice_of("batch_id"))
+
+    def _whole_batches(self, entries: DataFrame) -> DataFrame:
+        return entries.groupBy("slice", "batch_id", "word").agg(F.sum("n").alias("n"))
+
+    def summarise(self, entries: DataFrame) -> DataFrame:
+        return self._whole_batches(entries)
+
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        return summaries.select("batch_id", "word", "n")
+
+
+class SmoothedCountsSink(BatchCountsSink):
+    """Each token's count, smoothed by halving over the batches that hold it (``word, count``)."""
+
+    summary_schema = "word string, values bigint, first double, folded double"
+
+    def summarise(self, entries: DataFrame) -> DataFrame:
+        return halving_parts(self._whole_batches(entries), "word", ["batch_id"], "n")
+
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        return join_halving_parts(summaries, "word", "count")
+
+
+class LiveSmoothedCountsSink(SmoothedCountsSink):
+    """Smoothed counts whose batches are the micro-batches as the wall clock cuts them."""
+
+    def batch_column(self, micro_batch: int) -> Column:
+        return F.lit(micro_batch).cast("bigint")
+
+
+class HalvingMeanSink(MessageSink):
+    """Pair values per key, folded by halving in the order of arrival (``key, halved``)."""
+
+    entry_schema = "ts timestamp, partition int, offset bigint, pos int, key string, v int"
+    summary_schema = "key string, values bigint, first double, folded double"
+
+    def entries(self, records: DataFrame, micro_batch: int) -> DataFrame:
+        return arrived_pairs(records).withColumn("slice", self.slice_column(micro_batch))
+
+    def summarise(self, entries: DataFrame) -> DataFrame:
+        return halving_parts(entries, "key", ARRIVAL, "v")
+
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        return join_halving_parts(summaries, "key")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.jobs import messages as jobs
 from quarry.operators.fold import halving_fold
@@ -78,7 +79,7 @@ def test_fold_long_history_matches_loop(spark):
     state = None
     for v in values:
         state = v if state is None else (state + v) / 2
-    got = halving_fold(df.repartition(7), "key", "i", "x").first()["halved"]
+    got = halving_fold(df.repartition(7), "key", "i", "x", F.floor(F.col("i") / 7)).first()["halved"]
     assert got == state
 
 
@@ -100,4 +101,4 @@ def test_matches_reference_sql(spark, sf01, duck, name):
 
 def test_halving_fold_counts_values_far_back(spark):
     df = spark.createDataFrame([("k", i, 7.0 if i == 0 else 0.0) for i in range(1021)], "key string, i int, x double")
-    assert halving_fold(df, "key", "i", "x").first()["halved"] == 7.0 * 2.0**-1020
+    assert halving_fold(df, "key", "i", "x", F.floor(F.col("i") / 100)).first()["halved"] == 7.0 * 2.0**-1020

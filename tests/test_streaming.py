@@ -1,104 +1,125 @@
-"""Streaming jobs: the stream equals the batch fold across micro-batch cuts, late
-records, restarts and replayed batches."""
+"""Streaming jobs: each equals its batch form however the stream is cut, also with records
+that come late or again, after restarts and after replayed micro-batches."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.jobs import messages as batch_jobs
-from quarry.jobs.common import table_path
-from quarry.plans import messages
+from quarry.jobs import streams
 from quarry.session import run_folder
+from quarry.streaming.sliced import SlicedTable
+from quarry.streaming.topic_jobs import LandedMessages, landing, run_until_caught_up
+from quarry.streaming.totals import SmoothedCountsSink, TokenTotalsSink
 from quarry.sources.topic import TOPIC_SCHEMA
-from quarry.streaming.smoothing import SmoothedCountsSink
-from quarry.streaming.topic_jobs import run_until_caught_up, topic_stream
-from quarry.streaming.totals import BatchCountsSink, RunningMeanSink, TokenTotalsSink
 from tests.conftest import rows_match
 
-PIECES = 4
+JOBS = {
+    "smoothed": (streams.stream_smoothed_counts, batch_jobs.smoothed_counts_batch),
+    "batch counts": (streams.stream_batch_token_counts, batch_jobs.batch_token_counts),
+    "means": (streams.stream_running_mean_by_key, batch_jobs.running_mean_by_key),
+    "halving means": (streams.stream_halving_mean_by_key, batch_jobs.halving_mean_by_key),
+}
 
 
-@pytest.fixture(scope="module")
-def topic_pieces(spark, sf01):
-    """The exported topic cut into files by storage position, as a consumer would
-    receive it: record-time batches straddle files and late exports trail newer rows."""
-    records = spark.read.schema(TOPIC_SCHEMA).parquet(table_path(sf01, "topic_records"))
-    indexed = records.withColumn("_i", F.monotonically_increasing_id())
-    total = indexed.count()
-    piece = F.floor(F.row_number().over(Window.orderBy("_i")) * PIECES / (total + 1))
-    cut = indexed.withColumn("_piece", piece)
-    folder = f"{run_folder(spark, 'test_topic')}/pieces"
-    for p in range(PIECES):
-        cut.where(F.col("_piece") == p).drop("_i", "_piece").coalesce(1).write.parquet(f"{folder}/{p}")
-    return folder
+def _records(minute: int, first_offset: int, values: list[str | None]) -> list[tuple]:
+    start = dt.datetime(2026, 11, 2, 8, 0, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)
+    return [
+        ("avg", 0, first_offset + i, start + dt.timedelta(seconds=i), None, v) for i, v in enumerate(values)
+    ]
 
 
-def _stream(spark, folder, upto):
-    paths = ",".join(str(p) for p in range(upto))
-    return topic_stream(spark, f"{folder}/{{{paths}}}", max_files_per_trigger=1)
+# Made-up deliveries: the second brings records an hour older than the first, one of them in
+# a batch that the third adds to, and both repeat records.
+FIRST = _records(75, 100, ["a,1 b,2", "a,1", None, "", "a,7 q", "a,-3"])
+LATE = _records(15, 0, ["a,5", "a,5 a,1", "b,9", "  "]) + FIRST[:2]
+AGAIN = _records(15, 50, ["a,5", "c,1"]) + LATE[:3] + _records(80, 200, ["a,1", "b,x"])
 
 
-def test_smoothed_stream_equals_fold_across_restart(spark, sf01, topic_pieces):
-    expected = messages.smoothed_counts_batch(batch_jobs.topic_messages(spark, sf01)).collect()
-    out = run_folder(spark, "test_smoothed_restart")
-    sink = SmoothedCountsSink(spark, f"{out}/serving")
-    run_until_caught_up(_stream(spark, topic_pieces, 2), sink, f"{out}/checkpoint")
-    applied = len(sink.table.versions())
-    # Resume from the same checkpoint with the rest of the topic.
-    sink2 = SmoothedCountsSink(spark, f"{out}/serving")
-    run_until_caught_up(_stream(spark, topic_pieces, PIECES), sink2, f"{out}/checkpoint")
-    assert len(sink2.table.versions()) > applied
-    assert rows_match(sink2.serving().collect(), expected)
+def _deliver(spark, tables_dir, rows):
+    frame = spark.createDataFrame(rows, TOPIC_SCHEMA)
+    frame.coalesce(1).write.mode("append").parquet(f"{tables_dir}/topic_records.parquet")
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_late_and_repeated_records_count_once_across_calls(spark, name):
+    stream_job, batch_job = JOBS[name]
+    out = run_folder(spark, "test_stream")
+    for rows in (FIRST, LATE, AGAIN):
+        _deliver(spark, f"{out}/tables", rows)
+        got = stream_job(spark, f"{out}/tables", root=f"{out}/job")
+        expected = batch_job(spark, f"{out}/tables").select(got.columns)
+        assert rows_match(got.collect(), expected.collect())
+    # Nothing new: the table stays as it is.
+    again = stream_job(spark, f"{out}/tables", root=f"{out}/job")
+    assert rows_match(again.collect(), expected.collect())
 
 
-def test_replayed_batch_changes_nothing(spark, sf01):
+def test_landing_keeps_each_record_once(spark):
+    out = run_folder(spark, "test_landing")
+    for rows in (FIRST, LATE, AGAIN):
+        _deliver(spark, f"{out}/tables", rows)
+        landed = streams.ingest_messages(spark, f"{out}/tables", root=f"{out}/job")
+    offsets = sorted(r["offset"] for r in landed.collect())
+    assert offsets == sorted({r[2] for r in FIRST + LATE + AGAIN})
+
+
+def test_replayed_micro_batches_change_nothing(spark):
     out = run_folder(spark, "test_replay")
     sink = SmoothedCountsSink(spark, f"{out}/serving")
-    batch = batch_jobs.topic_messages(spark, sf01)
-    sink(batch, 0)
+    step = landing(LandedMessages(spark, f"{out}/landed"), sink)
+    batches = [spark.createDataFrame(rows, TOPIC_SCHEMA) for rows in (FIRST, LATE)]
+    for i, batch in enumerate(batches):
+        step(batch, i)
     before = sink.serving().collect()
-    versions = sink.table.versions()
-    sink(batch, 0)
-    assert sink.table.versions() == versions
+    step(batches[1], 1)
     assert rows_match(sink.serving().collect(), before)
+    assert LandedMessages(spark, f"{out}/landed").read().count() == len(FIRST) + len(LATE) - 2
+
+
+def test_a_micro_batch_reads_only_the_slices_it_touches(spark):
+    table = SlicedTable(spark, f"{run_folder(spark, 'test_slices')}/t", "x int")
+    for i in range(6):
+        table.append(spark.createDataFrame([(i, i)], "slice bigint, x int"), i)
+    assert [r.x for r in table.read([4]).collect()] == [4]
+    assert all("slice=4" in f for f in table.all_attempts([4]).inputFiles())
+    assert table.read([77]).count() == 0
 
 
-def test_additive_sinks_equal_batch_results(spark, sf01, topic_pieces):
-    msgs = batch_jobs.topic_messages(spark, sf01)
-    out = run_folder(spark, "test_additive")
+def test_the_exported_topic_cut_into_files(spark, sf01):
+    out = run_folder(spark, "test_topic")
+    spark.read.parquet(f"{sf01}/topic_records.parquet").repartition(3).write.parquet(f"{out}/topic")
+    stream = (
+        spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{out}/topic")
+    ).where("topic = 'avg'")
+    smoothed = SmoothedCountsSink(spark, f"{out}/smoothed")
     totals = TokenTotalsSink(spark, f"{out}/totals")
-    means = RunningMeanSink(spark, f"{out}/means")
-    per_batch = BatchCountsSink(spark, f"{out}/held", f"{out}/emitted")
-
-    def all_three(df, batch_id):
-        df.persist()
-        totals(df, batch_id)
-        means(df, batch_id)
-        per_batch(df, batch_id)
-        df.unpersist()
-
-    run_until_caught_up(_stream(spark, topic_pieces, PIECES), all_three, f"{out}/checkpoint")
-    per_batch.drain()
-    token_rows = messages.message_tokens(msgs)
-    expected_totals = token_rows.groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()
-    assert rows_match(totals.read().collect(), expected_totals)
-    assert rows_match(means.serving().collect(), messages.running_mean_by_key(msgs).collect())
-    assert rows_match(per_batch.emitted().collect(), messages.batch_token_counts(msgs).collect())
-
-
-def test_events_style_batches_one_file_each(spark):
+
+    def both(records, micro_batch):
+        smoothed(records, micro_batch)
+        totals(records, micro_batch)
+
+    run_until_caught_up(stream, landing(LandedMessages(spark, f"{out}/landed"), both), f"{out}/checkpoint")
+    assert rows_match(
+        smoothed.serving().collect(), batch_jobs.smoothed_counts_batch(spark, sf01).collect()
+    )
+    tokens = batch_jobs.message_tokens(spark, sf01).groupBy("word").agg(F.count("*").alias("n"))
+    assert rows_match(totals.serving().collect(), tokens.collect())
+
+
+def test_live_batches_hold_every_token(spark, sf01):
+    live = streams.live_stream_smoothed_counts(spark, sf01)
+    tokens = batch_jobs.message_tokens(spark, sf01).select("word").distinct()
+    assert {r.word for r in live.collect()} == {r.word for r in tokens.collect()}
+
+
+def test_batches_given_by_a_column(spark):
     out = run_folder(spark, "test_file_batches")
     golden = [["a,1", "a,1", "a,1", "b,2"], ["a,1", "a,5"], ["a,1", "a,1", "a,1", "a,1", "b,2", "b,2"]]
+    sink = SmoothedCountsSink(spark, f"{out}/serving", batch=F.col("batch_id"))
     for b, values in enumerate(golden):
-        spark.createDataFrame([(b, v) for v in values], "batch_id bigint, value string").coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{out}/input")
-    stream = spark.readStream.schema("batch_id bigint, value string").option("maxFilesPerTrigger", "1").parquet(
-        f"{out}/input"
-    )
-    sink = SmoothedCountsSink(spark, f"{out}/serving", batch=F.col("batch_id"), allowance=0)
-    run_until_caught_up(stream, sink, f"{out}/checkpoint")
-    got = {r.word: r["count"] for r in sink.serving().collect()}
-    assert got == {"a,1": 3.0, "a,5": 1.0, "b,2": 1.5}
+        sink(spark.createDataFrame([(b, v) for v in values], "batch_id bigint, value string"), b)
+    assert {r.word: r["count"] for r in sink.serving().collect()} == {"a,1": 3.0, "a,5": 1.0, "b,2": 1.5}
