@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from quarry.jobs.common import lines_table
 from quarry.operators.ranking import top_k
 from quarry.plans import catalog
-from quarry.session import run_folder, work_root
+from quarry.session import run_folder
 from quarry.sinks.chart import write_chart_json
 from quarry.sinks.text import read_kv_folder, write_kv_text
+from quarry.sinks.versions import write_version
 
 TABLE = "video_rows"
 
@@ -26,83 +27,75 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ranked_report(
-    spark: SparkSession,
-    lines: DataFrame,
-    full_table: DataFrame,
-    key: str,
-    metric: str,
-    name: str,
-    k: int = catalog.REPORT_SIZE,
-    rejects: DataFrame | None = None,
+    full_table: DataFrame, rejects: DataFrame, key: str, metric: str, out: str, k: int = catalog.REPORT_SIZE
 ) -> DataFrame:
-    """Run a top-k report the way the catalog jobs publish it.
+    """Publish a top-k report under ``out``, where it replaces the one before.
 
-    1. rejected lines go to ``<run>/rejects`` (parquet: value, reason); by default, those
-       that a report of numbers can't use;
-    2. the full per-key table is written as sorted ``key<TAB>value`` lines to ``<run>/result``;
-    3. the top k rows are ranked from that small written table, so the raw catalog
-       is aggregated once.
+    1. the lines that the report can't use go to ``<out>/rejects`` (value, reason);
+    2. the full per-key table is written as sorted ``key<TAB>value`` lines to ``<out>/result``;
+    3. the top k rows are ranked from that small written table.
     """
-    out = run_folder(spark, name)
-    (catalog.rejected_video_rows(lines) if rejects is None else rejects).write.parquet(f"{out}/rejects")
+    spark = full_table.sparkSession
+    write_version(rejects, f"{out}/rejects")
     value_type = dict(full_table.dtypes)[metric]
     folder = write_kv_text(full_table, key, metric, f"{out}/result")
-    written = read_kv_folder(spark, folder, key, metric, value_type)
-    return top_k(written, metric, key, k)
+    return top_k(read_kv_folder(spark, folder, key, metric, value_type), metric, key, k)
 
 
-def top_categories_by_avg_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship: the five categories with the highest mean views per line."""
-    lines = _lines(spark, tables_dir)
-    return ranked_report(
-        spark, lines, catalog.category_avg_views(lines), "category", "avg_views", "avg_views"
-    )
+def _category_means_report(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Five categories by mean views. The raw lines are read and parsed once, into a narrow
+    table that rejects and means are taken from."""
+    parsed = write_version(catalog.checked_views(_lines(spark, tables_dir), "category"), f"{out}/checked")
+    means = parsed.where("reason is null").groupBy("category").agg(F.avg("views_d").alias("avg_views"))
+    rejects = parsed.where("reason is not null").select("value", "reason")
+    return ranked_report(means, rejects, "category", "avg_views", out)
 
 
-def viral_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The virality report: the same five categories by mean views."""
-    lines = _lines(spark, tables_dir)
-    return ranked_report(
-        spark, lines, catalog.category_avg_views(lines), "category", "avg_views", "viral"
-    )
+def top_categories_by_avg_views(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Flagship: the five categories with the highest mean views per line."""
+    return _category_means_report(spark, tables_dir, root or run_folder(spark, "avg_views"))
 
 
-def _short_lines(lines: DataFrame) -> DataFrame:
-    """What the count reports reject: they read no numbers."""
-    return catalog.rejected_video_rows(lines).where("reason = 'short'")
+def viral_categories(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The virality report: the same five categories by mean views."""
+    return _category_means_report(spark, tables_dir, root or run_folder(spark, "viral"))
 
 
-def uploads_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+def uploads_by_category(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The five categories with the most lines."""
     lines = _lines(spark, tables_dir)
     return ranked_report(
-        spark, lines, catalog.category_upload_counts(lines), "category", "uploads", "most_uploads",
-        rejects=_short_lines(lines),
+        catalog.category_upload_counts(lines), catalog.short_video_rows(lines),
+        "category", "uploads", root or run_folder(spark, "most_uploads"),
     )
 
 
-def top_uploaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_uploaders(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The five uploaders with the most lines."""
     lines = _lines(spark, tables_dir)
     return ranked_report(
-        spark, lines, catalog.uploader_upload_counts(lines), "uploader", "uploads", "top_uploaders",
-        rejects=_short_lines(lines),
+        catalog.uploader_upload_counts(lines), catalog.short_video_rows(lines),
+        "uploader", "uploads", root or run_folder(spark, "top_uploaders"),
     )
 
 
-def avg_views_result_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+def avg_views_result_file(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Every category's mean views written as a text result folder and read back."""
     means = catalog.category_avg_views(_lines(spark, tables_dir))
-    folder = write_kv_text(means, "category", "avg_views", f"{run_folder(spark, 'avg_views_file')}/result")
+    folder = write_kv_text(
+        means, "category", "avg_views", f"{root or run_folder(spark, 'avg_views_file')}/result"
+    )
     return read_kv_folder(spark, folder, "category", "avg_views", "double")
 
 
-def top_uploaders_by_avg_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_uploaders_by_avg_views(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The five uploaders with the highest mean views, among those with ten lines or more.
 
-    The means of all of these are written as a new version of one named result, which
-    readers then take instead of an earlier run's.
+    The means of all of these are written as a result folder under ``root``.
     """
     means = catalog.steady_uploader_means(_lines(spark, tables_dir))
-    write_kv_text(means, "uploader", "avg_views", f"{work_root(spark)}/quarry/uploader-mean-views")
+    out = root or run_folder(spark, "uploader_means")
+    write_kv_text(means, "uploader", "avg_views", f"{out}/result")
     return means.orderBy(F.desc("avg_views"), F.desc("uploader")).limit(catalog.REPORT_SIZE)
 
 
@@ -141,4 +134,3 @@ top_videos_by_views = _simple(catalog.top_videos_by_views)
 top_viral_videos = _simple(catalog.top_viral_videos)
 approx_distinct_uploaders_by_category = _simple(catalog.approx_distinct_uploaders_by_category)
 approx_median_views_by_category = _simple(catalog.approx_median_views_by_category)
-

@@ -9,6 +9,7 @@ from quarry.jobs.common import table_path
 from quarry.plans import receipts
 from quarry.session import run_folder
 from quarry.sinks.snapshot import SnapshotTable
+from quarry.sinks.versions import write_version
 from quarry.sources.keyed import scan_family
 
 TABLE = "receipt_cells"
@@ -58,26 +59,31 @@ def run_sales_by_day(
 ) -> tuple[DataFrame, DataFrame]:
     """The per-day sales job: report rejects, sum per day, upsert the totals table.
 
-    Totals are written once to ``<out>/totals``; the upsert sets ``total`` and keeps
+    Totals are written once under ``<out>/totals``; the upsert sets ``total`` and keeps
     ``checked_by`` and every other day. Returns ``(totals, new_table)``.
     """
-    receipts.rejected_receipt_cells(cells).write.parquet(f"{out}/rejects")
-    receipts.sales_by_day(cells).write.parquet(f"{out}/totals")
-    per_day = spark.read.schema("day string, total bigint").parquet(f"{out}/totals")
+    write_version(receipts.rejected_receipt_cells(cells), f"{out}/rejects")
+    per_day = write_version(receipts.sales_by_day(cells), f"{out}/totals")
     return per_day, totals.upsert(per_day)
 
 
-def sales_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sum of accepted amounts per day, upserted into the per-day totals table."""
-    out = run_folder(spark, "sales_by_day")
+def sales_by_day(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Sum of accepted amounts per day, upserted into the per-day totals table under ``root``."""
+    out = root or run_folder(spark, "sales_by_day")
     totals = totals_table(spark, tables_dir, f"{out}/day_totals")
     per_day, _ = run_sales_by_day(spark, sales_cells(spark, tables_dir), totals, out)
     return per_day
 
 
-def upsert_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """State of the per-day totals table after the job upserts its results."""
-    out = run_folder(spark, "day_totals")
+def upsert_day_totals(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """State of the per-day totals table under ``root`` after the job upserts its results."""
+    out = root or run_folder(spark, "day_totals")
     totals = totals_table(spark, tables_dir, f"{out}/day_totals")
     _, table = run_sales_by_day(spark, sales_cells(spark, tables_dir), totals, out)
     return table.select("day", "total", F.col("checked_by"))
+
+
+def reconcile_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored per-day totals beside the sums of the cells, with what sets them apart."""
+    stored = spark.read.schema(receipts.DAY_TOTALS_SCHEMA).parquet(table_path(tables_dir, TOTALS))
+    return receipts.reconcile_day_totals(sales_cells(spark, tables_dir), stored)

@@ -9,9 +9,9 @@ from quarry.jobs.common import lines_table, table_path
 from quarry.plans import users
 from quarry.session import run_folder
 from quarry.sinks.snapshot import SnapshotTable
+from quarry.sinks.versions import write_version
 
 TABLE = "user_rows"
-CHECKED_SCHEMA = "value string, id bigint, reputation bigint, reason string"
 BOARD = "rep_board"
 
 
@@ -30,36 +30,34 @@ def board_table(spark: SparkSession, tables_dir: str, root: str) -> SnapshotTabl
 def run_top_ten(spark: SparkSession, lines: DataFrame, board: SnapshotTable, out: str) -> tuple[DataFrame, DataFrame]:
     """The top-ten job: report rejects, rank, upsert the board.
 
-    The dump is parsed once: every row-element line is written to ``<out>/checked``
+    The dump is parsed once: every row-element line is written under ``<out>/checked``
     as ``(id, reputation, reason)``, keeping the raw line only for rejected rows, and
     both the rejects and the ranking read that small table. The ten rows are written
-    once to ``<out>/top`` for the upsert and the returned DataFrame.
+    once under ``<out>/top`` for the upsert and the returned DataFrame.
     Returns ``(top_ten, new_board)``.
     """
     checked = users.checked_user_rows(lines).select(
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), "id", "reputation", "reason"
     )
-    checked.write.parquet(f"{out}/checked")
-    parsed = spark.read.schema(CHECKED_SCHEMA).parquet(f"{out}/checked")
-    parsed.where(F.col("reason").isNotNull()).select("value", "reason").write.parquet(f"{out}/rejects")
+    parsed = write_version(checked, f"{out}/checked")
+    write_version(parsed.where(F.col("reason").isNotNull()).select("value", "reason"), f"{out}/rejects")
     records = parsed.where(F.col("reason").isNull()).select("id", "reputation")
-    users.top_k_distinct(records).write.parquet(f"{out}/top")
-    top = spark.read.schema("reputation bigint, id bigint").parquet(f"{out}/top")
+    top = write_version(users.top_k_distinct(records), f"{out}/top")
     new_board = board.upsert(users.board_rows(top))
     return top, new_board
 
 
-def top_users_by_reputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_users_by_reputation(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Ten highest distinct reputations, one user each, also upserted into the board."""
-    out = run_folder(spark, "top_ten")
+    out = root or run_folder(spark, "top_ten")
     board = board_table(spark, tables_dir, f"{out}/board")
     top, _ = run_top_ten(spark, _lines(spark, tables_dir), board, out)
     return top.orderBy(top.reputation.desc())
 
 
-def upsert_rep_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_rep_board(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """State of the board after the top-ten job upserts its rows."""
-    out = run_folder(spark, "rep_board")
+    out = root or run_folder(spark, "rep_board")
     board = board_table(spark, tables_dir, f"{out}/board")
     _, new_board = run_top_ten(spark, _lines(spark, tables_dir), board, out)
     return new_board
@@ -80,3 +78,4 @@ one_user_per_reputation = _simple(users.one_user_per_reputation)
 top_users_all_rows = _simple(users.top_users_all_rows)
 reputation_histogram = _simple(users.reputation_histogram)
 user_attributes = _simple(users.user_attributes)
+signup_cohorts = _simple(users.signup_cohorts)

@@ -25,14 +25,14 @@ def run_word_count(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame
     return read_kv_folder(spark, folder, "word", "n", "bigint")
 
 
-def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_count(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Case-sensitive word frequencies over every corpus line, written as a result folder."""
-    return run_word_count(spark, corpus(spark, tables_dir), run_folder(spark, "word_count"))
+    return run_word_count(spark, corpus(spark, tables_dir), root or run_folder(spark, "word_count"))
 
 
-def word_count_result_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_count_result_file(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The word count's text result folder, read back over all its part files."""
-    return run_word_count(spark, corpus(spark, tables_dir), run_folder(spark, "word_count_file"))
+    return run_word_count(spark, corpus(spark, tables_dir), root or run_folder(spark, "word_count_file"))
 
 
 def word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,3 +54,4 @@ top_words = _simple(words.top_words)
 word_count_per_file = _simple(words.word_count_per_file)
 approx_top_words = _simple(words.approx_top_words)
 approx_distinct_words = _simple(words.approx_distinct_words)
+file_keywords = _simple(words.file_keywords)

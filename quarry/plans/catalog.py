@@ -26,6 +26,7 @@ from quarry.operators.aggregates import count_by_key
 from quarry.operators.ranking import top_k
 from quarry.sources.catalog import (
     complete_rows,
+    field_count,
     is_short,
     rating_value,
     video_fields,
@@ -58,11 +59,24 @@ def guarded_video_metrics(lines: DataFrame) -> DataFrame:
     )
 
 
-def rejected_video_rows(lines: DataFrame) -> DataFrame:
-    """Lines the average-views job cannot use: ``short`` or ``bad_number``."""
+def checked_views(lines: DataFrame, key: str) -> DataFrame:
+    """``<key>, views_d, reason, value`` of every line, ``value`` only where there is a
+    reason not to use the line: ``short`` or ``bad_number``."""
     checked = with_guarded_metrics(video_fields(lines))
     reason = F.when(is_short(), F.lit("short")).when(~F.col("numbers_ok"), F.lit("bad_number"))
-    return checked.select("value", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return checked.select(
+        key, "views_d", reason.alias("reason"), F.when(reason.isNotNull(), F.col("value")).alias("value")
+    )
+
+
+def rejected_video_rows(lines: DataFrame) -> DataFrame:
+    """Lines the average-views job cannot use: ``short`` or ``bad_number``."""
+    return checked_views(lines, "category").where(F.col("reason").isNotNull()).select("value", "reason")
+
+
+def short_video_rows(lines: DataFrame) -> DataFrame:
+    """Lines that the count reports cannot use; these read no numbers."""
+    return lines.where(is_short(field_count("value"))).select("value", F.lit("short").alias("reason"))
 
 
 def video_view_rates(lines: DataFrame) -> DataFrame:
@@ -92,9 +106,7 @@ def uploads_by_category(lines: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
 def guarded_means(lines: DataFrame, key: str) -> DataFrame:
     """``key, lines, total_views, avg_views`` over kept lines, for keys with a kept line.
 
-    The bad-number check is folded into the aggregate (a conditional sum and count)
-    rather than applied as a filter: a filter on the split fields would be pushed
-    below the projection and split every line once per predicate.
+    The bad-number check is folded into the aggregate as a conditional sum and count.
     """
     checked = with_guarded_metrics(complete_rows(video_fields(lines)))
     ok = F.col("numbers_ok")

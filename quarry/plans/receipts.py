@@ -68,3 +68,22 @@ def sales_by_month(cells: DataFrame, prefix: int = MONTH_PREFIX) -> DataFrame:
         F.substring("day", 1, prefix).alias("month"), F.col("amount").cast("bigint").alias("amount")
     )
     return rows.groupBy("month").agg(F.sum("amount").alias("total"))
+
+
+def reconcile_day_totals(cells: DataFrame, stored: DataFrame) -> DataFrame:
+    """``day, stored_total, sales_total, checked_by, status`` of every day on either side.
+
+    ``status`` is ``unstored`` (no stored row), ``unsupported`` (no accepted amount),
+    ``same``, or ``changed`` (the totals differ, or none is stored for the day's row).
+    """
+    sums = sales_by_day(cells).select("day", F.col("total").alias("sales_total"))
+    kept = stored.select("day", F.col("total").alias("stored_total"), "checked_by", F.lit(True).alias("_stored"))
+    status = (
+        F.when(F.col("_stored").isNull(), "unstored")
+        .when(F.col("sales_total").isNull(), "unsupported")
+        .when(F.col("stored_total") == F.col("sales_total"), "same")
+        .otherwise("changed")
+    )
+    return kept.join(sums, "day", "full_outer").select(
+        "day", "stored_total", "sales_total", "checked_by", status.alias("status")
+    )

@@ -40,3 +40,11 @@ SELECT day, total, checked_by FROM day_totals WHERE day NOT IN (SELECT day FROM
 UNION ALL
 SELECT n.day, n.total, o.checked_by FROM new n LEFT JOIN day_totals o USING (day)
 """
+
+RECONCILE_DAY_TOTALS_SQL = _CHECKED + """
+, sums AS (SELECT day, CAST(sum(amount) AS BIGINT) AS total FROM checked WHERE reason IS NULL GROUP BY day)
+SELECT coalesce(o.day, n.day) AS day, o.total AS stored_total, n.total AS sales_total, o.checked_by,
+  CASE WHEN o.day IS NULL THEN 'unstored' WHEN n.day IS NULL THEN 'unsupported'
+       WHEN o.total = n.total THEN 'same' ELSE 'changed' END AS status
+FROM day_totals o FULL JOIN sums n ON o.day = n.day
+"""

@@ -13,7 +13,7 @@ partition, and ``TakeOrderedAndProject``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import int64_or_null
@@ -98,17 +98,41 @@ def board_rows(top: DataFrame) -> DataFrame:
     )
 
 
+def utc_time(name: str) -> Column:
+    """An attribute written like ``2012-01-31T10:20:30.456`` as a time, else null."""
+    return F.try_to_timestamp(F.concat(F.col(name), F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))
+
+
+def signup_cohorts(lines: DataFrame) -> DataFrame:
+    """Per month of sign-up: new users, and how many were seen 30 and 365 days later or more.
+
+    A user listed several times takes the earliest creation and the latest access.
+    """
+    rows = parse_rows(lines, ("Id", "CreationDate", "LastAccessDate")).where(~F.col("repeated"))
+    seen = rows.select(
+        int64_or_null("Id").alias("id"),
+        utc_time("CreationDate").alias("created"),
+        utc_time("LastAccessDate").alias("accessed"),
+    ).where(F.col("id").isNotNull() & F.col("created").isNotNull())
+    people = seen.groupBy("id").agg(F.min("created").alias("created"), F.max("accessed").alias("accessed"))
+    stayed = F.unix_micros("accessed") - F.unix_micros("created")
+    day = 24 * 3600 * 1_000_000
+    month = F.date_format(F.to_utc_timestamp("created", F.current_timezone()), "yyyy-MM")
+    return people.groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(stayed >= 30 * day).alias("active_month"),
+        F.count_if(stayed >= 365 * day).alias("active_year"),
+    )
+
+
 def user_attributes(lines: DataFrame) -> DataFrame:
     """Every row-element line without a repeated attribute, as a typed table."""
     rows = parse_rows(lines, ALL_ATTRIBUTES).where(~F.col("repeated"))
-    created = F.try_to_timestamp(
-        F.concat(F.col("CreationDate"), F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX")
-    )
     return rows.select(
         int64_or_null("Id").alias("id"),
         int64_or_null("Reputation").alias("reputation"),
         F.col("DisplayName").alias("display_name"),
-        created.alias("creation_date"),
+        utc_time("CreationDate").alias("creation_date"),
         F.col("Location").alias("location"),
         F.col("AboutMe").alias("about_me"),
         int64_or_null("Views").alias("views"),

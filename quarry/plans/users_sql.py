@@ -56,3 +56,18 @@ SELECT reputation, info FROM rep_board WHERE reputation NOT IN (SELECT reputatio
 UNION ALL
 SELECT reputation, {'id': id, 'rep': reputation} AS info FROM top""",
 )
+
+SIGNUP_COHORTS_SQL = _CHECKED + r"""
+, seen AS (
+  SELECT id,
+    try_strptime(regexp_extract(value, '\sCreationDate\s*=\s*"\s*([^"]*?)\s*"', 1), '%Y-%m-%dT%H:%M:%S.%g') AS created,
+    try_strptime(regexp_extract(value, '\sLastAccessDate\s*=\s*"\s*([^"]*?)\s*"', 1), '%Y-%m-%dT%H:%M:%S.%g') AS accessed
+  FROM checked WHERE id IS NOT NULL AND reason IS DISTINCT FROM 'repeated_attribute'
+), people AS (
+  SELECT id, min(created) AS created, max(accessed) AS accessed FROM seen WHERE created IS NOT NULL GROUP BY id
+)
+SELECT strftime(created, '%Y-%m') AS month, count(*) AS users,
+  count(*) FILTER (accessed >= created + INTERVAL 720 HOURS) AS active_month,
+  count(*) FILTER (accessed >= created + INTERVAL 8760 HOURS) AS active_year
+FROM people GROUP BY 1
+"""

@@ -9,18 +9,21 @@ partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import words
 from quarry.operators.ranking import top_k
 
 LEADERBOARD_SIZE = 10
+KEYWORDS = 10
 APPROX_TOP = 20
 # Items tracked by the frequent-items sketch; the count error is at most about
 # 3.5 / (this rounded up to a power of two) of the total word count.
 APPROX_TOP_TRACKED = 20000
 DISTINCT_LG_ENTRIES = 16
+# Sketches of the partitions are merged in this many groups first, then into one.
+SKETCH_GROUPS = 64
 
 
 def word_rows(lines: DataFrame, text: str = "value") -> DataFrame:
@@ -44,6 +47,24 @@ def word_count_per_file(lines: DataFrame) -> DataFrame:
     return rows.groupBy("path", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def file_keywords(lines: DataFrame, k: int = KEYWORDS) -> DataFrame:
+    """The k words of each file with the highest ``n * ln(files / files holding the word)``.
+
+    Words that every file holds are left out. Ties go to the greater word.
+    """
+    counts = word_count_per_file(lines)
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
+    scored = (
+        counts.join(spread, "word")
+        .withColumn("_files", lines.agg(F.count_distinct("path")).scalar())
+        .where(F.col("_df") < F.col("_files"))
+        .withColumn("score", F.col("n") * F.log(F.col("_files") / F.col("_df")))
+    )
+    best_first = Window.partitionBy("path").orderBy(F.round("score", 6).desc(), F.col("word").desc())
+    ranked = scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    return ranked.select("path", "rank", "word", "n", "score")
+
+
 def top_words(lines: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFrame:
     return top_k(word_count(lines), "n", "word", k)
 
@@ -57,9 +78,9 @@ def approx_top_words(
     per-word shuffle happens; the count error is bounded by a small fraction of the
     total number of words.
     """
-    sketch = word_rows(lines).agg(
-        F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top")
-    )
+    groups = word_rows(lines).groupBy((F.spark_partition_id() % SKETCH_GROUPS).alias("_group"))
+    parts = groups.agg(F.expr(f"approx_top_k_accumulate(word, {int(tracked)})").alias("s"))
+    sketch = parts.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(s), {int(k)})").alias("top"))
     return sketch.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("approx_n")
     )
@@ -68,8 +89,8 @@ def approx_top_words(
 def approx_distinct_words(lines: DataFrame, lg_nom_entries: int = DISTINCT_LG_ENTRIES) -> DataFrame:
     """Vocabulary size from a theta sketch (exact below 2^16 distinct words,
     about 0.4% relative standard error above)."""
-    return word_rows(lines).agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("word", lg_nom_entries))
-        .cast("double")
-        .alias("approx_words")
+    groups = word_rows(lines).groupBy((F.spark_partition_id() % SKETCH_GROUPS).alias("_group"))
+    parts = groups.agg(F.theta_sketch_agg("word", lg_nom_entries).alias("s"))
+    return parts.agg(
+        F.theta_sketch_estimate(F.theta_union_agg("s", lg_nom_entries)).cast("double").alias("approx_words")
     )

@@ -28,3 +28,17 @@ WITH l AS (
 )
 SELECT path, line_no, CAST(unnest(range(len(ws))) AS INTEGER) AS pos, unnest(ws) AS word FROM l
 """
+
+FILE_KEYWORDS_SQL = _WORDS + """
+, counts AS (SELECT path, word, count(*) AS n FROM words GROUP BY path, word)
+, spread AS (SELECT word, count(*) AS df FROM counts GROUP BY word)
+, files AS (SELECT count(DISTINCT path) AS total FROM text_lines)
+, scored AS (
+  SELECT path, word, n, n * ln(total / df) AS score FROM counts JOIN spread USING (word), files WHERE df < total
+), ranked AS (
+  SELECT path, row_number() OVER (PARTITION BY path ORDER BY round(score, 6) DESC, word DESC) AS rank,
+    word, n, score
+  FROM scored
+)
+SELECT path, rank, word, n, score FROM ranked WHERE rank <= 10
+"""

@@ -6,10 +6,7 @@ values, and no key is ever deleted. The result is written as a new snapshot, so
 version being read is never overwritten and a repeated upsert of the same rows
 yields the same table.
 
-The merge is one full outer join on the key. The update side is the output of an
-aggregate (one row per key), so its size is bounded by the key count; Spark
-broadcasts it when its estimated size is under the broadcast threshold and
-shuffles both sides otherwise. Large tables that need in-place merges belong in a
+The merge is one full outer join on the key, which shuffles both sides. Large tables that need in-place merges belong in a
 table format with ``MERGE INTO``; this class gives the same semantics on plain files.
 """
 
@@ -21,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.sinks.versions import complete_versions, latest_version, new_version_path
+from quarry.sinks.versions import latest_version, new_version_path
 
 
 class SnapshotTable:
@@ -36,9 +33,6 @@ class SnapshotTable:
     def exists(self) -> bool:
         return latest_version(self.spark, self.root) is not None
 
-    def versions(self) -> list[tuple[int, str]]:
-        return complete_versions(self.spark, self.root)
-
     def read(self) -> DataFrame:
         """The newest complete snapshot (an empty table if none was written yet)."""
         latest = latest_version(self.spark, self.root)

@@ -17,7 +17,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v="
 
@@ -28,28 +28,26 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """``(number, path)`` of every complete version under ``root``, oldest first."""
+def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """``(number, path)`` of the newest complete version under ``root``.
+
+    The folder is listed once, and versions are then checked from the newest down, so older
+    versions cost no calls of their own.
+    """
     fs, hroot, jvm = _fs(spark, root)
     if not fs.exists(hroot):
-        return []
+        return None
     found = []
     for status in fs.listStatus(hroot):
         name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith(_PREFIX):
-            continue
         number = name[len(_PREFIX):].split("-", 1)[0]
-        if not number.isdigit():
-            continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append((int(number), f"{root.rstrip('/')}/{name}"))
-    found.sort()
-    return found
-
-
-def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    versions = complete_versions(spark, root)
-    return versions[-1] if versions else None
+        if name.startswith(_PREFIX) and number.isdigit():
+            found.append((int(number), name))
+    for number, name in sorted(found, reverse=True):
+        path = f"{root.rstrip('/')}/{name}"
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            return number, path
+    return None
 
 
 def new_version_path(spark: SparkSession, root: str, number: int | None = None) -> tuple[int, str]:
@@ -58,3 +56,10 @@ def new_version_path(spark: SparkSession, root: str, number: int | None = None)
         latest = latest_version(spark, root)
         number = max(latest[0] + 1 if latest else 0, int(time.time() * 1000))
     return number, f"{root.rstrip('/')}/{_PREFIX}{number:015d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the next version under ``root`` and return it as read back."""
+    _, path = new_version_path(df.sparkSession, root)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

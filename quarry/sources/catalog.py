@@ -30,15 +30,21 @@ def video_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     Columns: value, n_fields, video_id, uploader, age, category, length, views, rating.
     Missing positions are null; ``rating`` is null for a six-field line.
     """
-    trimmed = F.rtrim(F.col(value), F.lit("\t"))
-    n_fields = (F.length(trimmed) - F.length(F.replace(trimmed, F.lit("\t"), F.lit("")))) + 1
-    parts = F.split(trimmed, "\t", _SPLIT_LIMIT)
+    parts = F.split(F.rtrim(F.col(value), F.lit("\t")), "\t", _SPLIT_LIMIT)
     fields = [F.get(F.col("_parts"), i).alias(name) for i, name in enumerate(FIELD_NAMES)]
+    # Filters on the fields are not pushed below an explode, so that each line is split once.
     return lines.select(
-        F.col(value).alias("value"), n_fields.cast("int").alias("n_fields"), parts.alias("_parts")
+        F.col(value).alias("value"), field_count(value).alias("n_fields"), F.explode(F.array(parts)).alias("_parts")
     ).select("value", "n_fields", *fields)
 
 
+def field_count(value: Column | str = "value") -> Column:
+    """Number of fields of a line, from its tabs alone."""
+    trimmed = F.rtrim(F.col(value) if isinstance(value, str) else value, F.lit("\t"))
+    tabs = F.length(trimmed) - F.length(F.replace(trimmed, F.lit("\t"), F.lit("")))
+    return (tabs + 1).cast("int")
+
+
 def is_short(n_fields: Column | str = "n_fields") -> Column:
     col = F.col(n_fields) if isinstance(n_fields, str) else n_fields
     return col < MIN_FIELDS

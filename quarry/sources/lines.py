@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LINE_SCHEMA = "value string"
 
@@ -21,9 +22,6 @@ def read_lines(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
     return spark.read.schema(LINE_SCHEMA).format(fmt).load(path).select("value")
 
 
-def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A Parquet table, with an explicit schema when one is given."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per line of the plain text files in ``folder``: ``path, value``."""
+    return spark.read.text(folder).select(F.col("_metadata.file_path").alias("path"), "value")

@@ -35,10 +35,11 @@ def parse_rows(lines: DataFrame, attributes: Sequence[str], value: str = "value"
     schema = ", ".join(f"`{_PREFIX}{a}` string" for a in attributes)
     parsed = F.from_xml(F.col(value), schema, {"attributePrefix": _PREFIX, "mode": "PERMISSIVE"})
     names = F.regexp_extract_all(F.col(value), F.lit(ATTRIBUTE), 1)
+    # Filters on the attributes are not pushed below an explode, so that each line is parsed once.
     rows = row_lines(lines, value).select(
-        F.col(value).alias("value"), parsed.alias("_x"), names.alias("names")
+        F.col(value).alias("value"), F.explode(F.array(F.struct(parsed.alias("x"), names.alias("names")))).alias("_r")
     )
-    return rows.select(
+    return rows.select("value", F.col("_r.x").alias("_x"), F.col("_r.names").alias("names")).select(
         "value",
         "names",
         (F.size("names") != F.size(F.array_distinct("names"))).alias("repeated"),

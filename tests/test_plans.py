@@ -54,3 +54,19 @@ def test_cell_scan_reads_only_its_family(spark, sf01):
     plan = _plan(receipts.scan_receipt_family(spark, sf01))
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "cf" in read_schema and "meta" not in read_schema
+
+
+@pytest.mark.parametrize("job", [catalog.guarded_video_metrics, catalog.rejected_video_rows])
+def test_a_line_is_split_once(spark, sf01, job):
+    assert _plan(job(spark, sf01)).count("split(") == 1
+
+
+@pytest.mark.parametrize("job", [users.parse_user_rows, users.rejected_user_rows])
+def test_a_row_is_parsed_once(spark, sf01, job):
+    assert _plan(job(spark, sf01)).count("from_xml") == 1
+
+
+@pytest.mark.parametrize("job", [words.approx_top_words, words.approx_distinct_words])
+def test_sketches_merge_in_groups(spark, sf01, job):
+    plan = _plan(job(spark, sf01))
+    assert "hashpartitioning(_group" in plan and "SinglePartition" in plan

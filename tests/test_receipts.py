@@ -86,6 +86,7 @@ def test_family_scan_reads_one_family(spark, sf01):
         "sales_by_day",
         "sales_by_month",
         "upsert_day_totals",
+        "reconcile_day_totals",
     ],
 )
 def test_matches_reference_sql(spark, sf01, duck, name):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 
 from quarry.jobs import users as jobs
@@ -80,7 +82,7 @@ def test_board_upsert_keeps_other_rows_and_is_idempotent(spark, dump):
     assert rows_match(first, second)
     got = {r.reputation: (r.info.id, r.info.rep) for r in first}
     assert got == {2500: (4, 2500), 101: (3, 101), 1: (-1, 1), 7: (7, 7)}
-    assert len(board.versions()) == 3
+    assert len(glob.glob(f"{root}/v=*/_SUCCESS")) == 3
 
 
 @pytest.mark.parametrize(
@@ -93,7 +95,22 @@ def test_board_upsert_keeps_other_rows_and_is_idempotent(spark, dump):
         "top_users_all_rows",
         "reputation_histogram",
         "upsert_rep_board",
+        "signup_cohorts",
     ],
 )
 def test_matches_reference_sql(spark, sf01, duck, name):
     assert_matches_sql(getattr(jobs, name)(spark, sf01), duck, getattr(users_sql, name.upper() + "_SQL"))
+
+
+def test_signup_cohorts_take_first_creation_and_last_access(spark):
+    # Made-up users: one listed twice, one seen exactly 30 days later, one with no access date.
+    row = '<row Id="{}" CreationDate="{}T00:00:00.000" LastAccessDate="{}" />'
+    rows = [
+        row.format(1, "2020-02-10", "2020-02-11T00:00:00.000"),
+        row.format(1, "2020-01-10", "2021-01-09T00:00:00.000"),
+        row.format(2, "2020-01-31", "2020-03-01T00:00:00.000"),
+        row.format(3, "2020-03-01", "soon"),
+        row.format("x", "2020-03-01", "2021-03-01T00:00:00.000"),
+    ]
+    got = users.signup_cohorts(spark.createDataFrame([(r,) for r in rows], "value string")).collect()
+    assert sorted(tuple(r) for r in got) == [("2020-01", 2, 2, 1), ("2020-03", 1, 0, 0)]

@@ -58,7 +58,7 @@ def test_result_folder_round_trip(spark):
 
 @pytest.mark.parametrize(
     "name",
-    ["word_count", "word_count_result_file", "top_words", "word_count_per_file", "word_count_documents", "line_tokens"],
+    ["word_count", "word_count_result_file", "top_words", "word_count_per_file", "word_count_documents", "line_tokens", "file_keywords"],
 )
 def test_matches_reference_sql(spark, sf01, duck, name):
     assert_matches_sql(getattr(jobs, name)(spark, sf01), duck, getattr(words_sql, name.upper() + "_SQL"))
