@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.aggregates import count_by_key
+from quarry.operators.aggregates import count_by_key, mean_by_key
 from quarry.operators.ranking import top_k
 from quarry.sources.catalog import (
     complete_rows,
@@ -137,7 +137,7 @@ def viral_categories(lines: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
 def category_avg_views_unguarded(lines: DataFrame) -> DataFrame:
     """Mean views per category reading every numeric view count (age ignored)."""
     kept = with_unguarded_views(complete_rows(video_fields(lines))).where("numbers_ok")
-    return kept.groupBy("category").agg(F.avg("views_d").alias("avg_views"))
+    return mean_by_key(kept, "category", "views_d", "avg_views")
 
 
 def top_categories_by_avg_views_unguarded(lines: DataFrame, k: int = REPORT_SIZE) -> DataFrame:

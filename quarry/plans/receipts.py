@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import int32_or_null
+from quarry.operators.aggregates import sum_by_key
 
 DAY_TOTALS_SCHEMA = "day string, total bigint, checked_by string"
 MONTH_PREFIX = 6
@@ -55,11 +56,7 @@ def rejected_receipt_cells(cells: DataFrame) -> DataFrame:
 
 def sales_by_day(cells: DataFrame) -> DataFrame:
     """One row per day with an accepted row: the 64-bit sum of its amounts."""
-    return (
-        valid_receipt_amounts(cells)
-        .groupBy("day")
-        .agg(F.sum(F.col("amount").cast("bigint")).alias("total"))
-    )
+    return sum_by_key(valid_receipt_amounts(cells), "day", "amount")
 
 
 def sales_by_month(cells: DataFrame, prefix: int = MONTH_PREFIX) -> DataFrame:

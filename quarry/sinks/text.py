@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.ranking import sort_by_key
 from quarry.sinks.versions import latest_version, new_version_path
 
 
@@ -23,7 +24,7 @@ def write_kv_text(df: DataFrame, key: str, value: str, root: str) -> str:
     spark = df.sparkSession
     _, path = new_version_path(spark, root)
     line = F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string"))
-    df.orderBy(F.col(key).asc()).select(line.alias("value")).write.text(path)
+    sort_by_key(df, key).select(line.alias("value")).write.text(path)
     return path
 
 
