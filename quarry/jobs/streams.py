@@ -32,10 +32,16 @@ from quarry.streaming.totals import (
 TABLE = "topic_records"
 
 
+def _landed(spark: SparkSession, out: str) -> LandedMessages:
+    landed = LandedMessages(spark, f"{out}/landed")
+    landed.table.require_checkpoint(f"{out}/checkpoint")
+    return landed
+
+
 def _caught_up(spark: SparkSession, tables_dir: str, kind: type[SlicedSink], name: str, root: str | None) -> DataFrame:
     out = root or run_folder(spark, name)
     sink = kind(spark, f"{out}/serving")
-    step = landing(LandedMessages(spark, f"{out}/landed"), sink)
+    step = landing(_landed(spark, out), sink)
     run_until_caught_up(topic_stream(spark, table_path(tables_dir, TABLE)), step, f"{out}/checkpoint")
     return sink.serving()
 
@@ -69,7 +75,7 @@ def live_stream_smoothed_counts(spark: SparkSession, tables_dir: str, root: str
     """The smoothing job with 2-second processing-time micro-batches as its batches."""
     out = root or run_folder(spark, "live_stream_smoothed_counts")
     sink = LiveSmoothedCountsSink(spark, f"{out}/serving")
-    step = landing(LandedMessages(spark, f"{out}/landed"), sink)
+    step = landing(_landed(spark, out), sink)
     query = start_live(topic_stream(spark, table_path(tables_dir, TABLE)), step, f"{out}/checkpoint")
     try:
         query.processAllAvailable()
@@ -81,6 +87,6 @@ def live_stream_smoothed_counts(spark: SparkSession, tables_dir: str, root: str
 def ingest_messages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Land each subscribed record once, tagged with its 2-second batch."""
     out = root or run_folder(spark, "ingest_messages")
-    landed = LandedMessages(spark, f"{out}/landed")
+    landed = _landed(spark, out)
     run_until_caught_up(topic_stream(spark, table_path(tables_dir, TABLE)), landing(landed), f"{out}/checkpoint")
     return landed.read()

@@ -34,6 +34,12 @@ class SlicedTable:
         hpaths = [jvm.org.apache.hadoop.fs.Path(p) for p in paths]
         return [p for p, h in zip(paths, hpaths) if h.getFileSystem(conf).exists(h)]
 
+    def require_checkpoint(self, checkpoint: str) -> None:
+        """Refuse to start anew over rows that a stream with another checkpoint wrote: its
+        micro-batches would be taken for those of the new one."""
+        if self._existing([self.root]) and not self._existing([checkpoint]):
+            raise RuntimeError(f"{self.root} holds rows, but its checkpoint {checkpoint} is gone")
+
     def all_attempts(self, slices: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given slices (of all, by default), those of failed attempts too."""
         wanted = [self.root] if slices is None else [f"{self.root}/slice={s}" for s in slices]

@@ -80,6 +80,14 @@ def test_replayed_micro_batches_change_nothing(spark):
     assert LandedMessages(spark, f"{out}/landed").read().count() == len(FIRST) + len(LATE) - 2
 
 
+def test_tables_without_their_checkpoint_are_refused(spark):
+    out = run_folder(spark, "test_no_checkpoint")
+    _deliver(spark, f"{out}/tables", FIRST)
+    LandedMessages(spark, f"{out}/job/landed").land(spark.createDataFrame(FIRST, TOPIC_SCHEMA), 0)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        streams.stream_token_totals(spark, f"{out}/tables", root=f"{out}/job")
+
+
 def test_a_micro_batch_reads_only_the_slices_it_touches(spark):
     table = SlicedTable(spark, f"{run_folder(spark, 'test_slices')}/t", "x int")
     for i in range(6):

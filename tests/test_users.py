@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.jobs import users as jobs
 from quarry.plans import users, users_sql
@@ -114,3 +115,17 @@ def test_signup_cohorts_take_first_creation_and_last_access(spark):
     ]
     got = users.signup_cohorts(spark.createDataFrame([(r,) for r in rows], "value string")).collect()
     assert sorted(tuple(r) for r in got) == [("2020-01", 2, 2, 1), ("2020-03", 1, 0, 0)]
+
+
+def test_user_attributes_has_every_attribute(spark):
+    # A made-up user with all attributes, and one with few.
+    rows = [
+        '<row Id="5" Reputation="12" CreationDate="2012-01-31T10:20:30.456" DisplayName="A &amp; B"'
+        ' LastAccessDate="2013-01-01T00:00:00.000" Location="Bergen" AboutMe="&lt;p&gt;hi&lt;/p&gt;"'
+        ' Views="3" UpVotes="4" DownVotes="1" AccountId="77" />',
+        '<row Id="6" Reputation="high" Views="1.5" />',
+    ]
+    table = users.user_attributes(spark.createDataFrame([(r,) for r in rows], "value string"))
+    got = {r.id: r for r in table.withColumn("creation_date", F.unix_millis("creation_date")).collect()}
+    assert tuple(got[5]) == (5, 12, "A & B", 1328005230456, "Bergen", "<p>hi</p>", 3, 4, 1, 77)
+    assert tuple(got[6]) == (6, *[None] * 9)
