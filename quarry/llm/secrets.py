@@ -3,9 +3,10 @@
 Three fixed formats are matched by pattern: an assignment to a telling name, an access
 key id, and a long run of hexadecimal digits. Secrets of no known format are found by
 their randomness: a window slides over every run of key-like characters, its Shannon
-entropy is kept up to date from the counts that change at its two ends, and windows above
-the threshold of the run's character class are joined to a span. Known harmless strings
-are suppressed by an allow-list; it applies to the spans found by entropy only.
+entropy is kept up to date from the counts that change at its two ends, and one window above
+the threshold of the run's character class marks the whole run, so no part of a key stays.
+Known harmless strings are suppressed by an allow-list; it applies to the spans found by
+entropy only.
 """
 
 from __future__ import annotations
@@ -44,13 +45,14 @@ class CharacterClass:
     bits: float
 
 
-#: The first class that holds a whole candidate decides. Words, even long ones, repeat
-#: their few letters, and a candidate must hold a digit, so prose stays far below.
+#: The first class that holds a whole candidate decides. The thresholds miss 1 % of random
+#: strings of 20 characters, and fewer of longer ones. A candidate must hold a digit, which
+#: keeps prose out; 3 % of random strings of 20 letters and digits in both cases have none.
 CLASSES = (
-    CharacterClass(re.compile(r"[0-9]+"), 20, math.inf),
-    CharacterClass(re.compile(r"[0-9a-f-]+|[0-9A-F-]+"), 20, 3.2),
-    CharacterClass(re.compile(r"[a-z0-9_-]+|[A-Z0-9_-]+"), 20, 3.8),
-    CharacterClass(re.compile(r"[A-Za-z0-9+/_=-]+"), 20, 3.9),
+    CharacterClass(re.compile(r"[0-9+/_=-]+"), 20, math.inf),
+    CharacterClass(re.compile(r"[0-9a-f-]+|[0-9A-F-]+"), 20, 2.88),
+    CharacterClass(re.compile(r"[a-z0-9_-]+|[A-Z0-9_-]+"), 20, 3.38),
+    CharacterClass(re.compile(r"[A-Za-z0-9+/_=-]+"), 20, 3.64),
 )
 
 #: Harmless strings that look random: UUIDs, paths and slugs of words, and the usual placeholders.
@@ -104,7 +106,8 @@ def find_spans(text: str, allowed: re.Pattern) -> list[Span]:
         if not any(c.isdigit() for c in run) or allowed.fullmatch(run):
             continue
         kind = next(k for k in CLASSES if k.alphabet.fullmatch(run))
-        found += [("entropy", m.start() + a, m.start() + b) for a, b in random_spans(run, kind)]
+        if random_spans(run, kind):
+            found.append(("entropy", *m.span()))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
