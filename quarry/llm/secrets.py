@@ -5,8 +5,8 @@ key id, and a long run of hexadecimal digits. Secrets of no known format are fou
 their randomness: a window slides over every run of key-like characters, its Shannon
 entropy is kept up to date from the counts that change at its two ends, and one window above
 the threshold of the run's character class marks the whole run, so no part of a key stays.
-Known harmless strings are suppressed by an allow-list; it applies to the spans found by
-entropy only.
+Known harmless strings are suppressed by an allow-list, and what surrounds a placeholder by
+that; both apply to the spans found by entropy only.
 """
 
 from __future__ import annotations
@@ -55,13 +55,18 @@ CLASSES = (
     CharacterClass(re.compile(r"[A-Za-z0-9+/_=-]+"), 20, 3.64),
 )
 
-#: Harmless strings that look random: UUIDs, paths and slugs of words, and the usual placeholders.
+#: Harmless strings that look random: UUIDs, and paths and slugs of words.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"[/_=-]*([A-Za-z]+|[0-9]{1,8})([/_=-]+([A-Za-z]+|[0-9]{1,8}))*[/_=-]*",
-    r".*(EXAMPLE|example|xxxx|XXXX|0123456789|abcdefgh|ABCDEFGH).*",
 )
 
+#: Marks of made-up keys. They speak for ``PLACEHOLDER_REACH`` characters on either side,
+#: unless they stand in a plain word of a path.
+PLACEHOLDER = re.compile(r"EXAMPLE|example|xxxx|XXXX|0123456789|abcdefgh|ABCDEFGH")
+PLACEHOLDER_REACH = 40
+PLAIN_WORD = re.compile(r"(?<![A-Za-z0-9+])(?:[A-Z]?[a-z]+|[A-Z]+)(?![A-Za-z0-9+])")
+
 
 def random_spans(run: str, kind: CharacterClass) -> list[tuple[int, int]]:
     """Joined windows of ``run`` whose entropy reaches the class's threshold.
@@ -94,6 +99,17 @@ def random_spans(run: str, kind: CharacterClass) -> list[tuple[int, int]]:
     return out
 
 
+def stretches(run: str) -> list[str]:
+    """The parts of ``run`` that no placeholder speaks for."""
+    if not PLACEHOLDER.search(run):
+        return [run]
+    out, at = [], 0
+    for mark in PLACEHOLDER.finditer(PLAIN_WORD.sub(lambda word: "." * len(word[0]), run)):
+        out.append(run[at : max(at, mark.start() - PLACEHOLDER_REACH)])
+        at = mark.end() + PLACEHOLDER_REACH
+    return [*out, run[at:]]
+
+
 def find_spans(text: str, allowed: re.Pattern) -> list[Span]:
     """All spans of ``text`` as (kind, start, end) in code points, ordered by start, then kind."""
     found: list[Span] = [
@@ -106,7 +122,7 @@ def find_spans(text: str, allowed: re.Pattern) -> list[Span]:
         if not any(c.isdigit() for c in run) or allowed.fullmatch(run):
             continue
         kind = next(k for k in CLASSES if k.alphabet.fullmatch(run))
-        if random_spans(run, kind):
+        if any(random_spans(part, kind) for part in stretches(run)):
             found.append(("entropy", *m.span()))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
