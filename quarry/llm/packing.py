@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.bpe import SPLIT_PATTERN
+from quarry.llm.bpe import SPLIT_PATTERN, Codec
 from quarry.llm.ordering import saved
 
 SEQUENCE_TOKENS = 2048
@@ -37,9 +38,31 @@ def vocabulary_file(folder: str | None = None, name: str = "byte_bpe_50k.json")
         return f.read()
 
 
+class Tokenizer:
+    """The tokenizer of a JSON file. Added tokens that a text spells out become their ids.
+
+    A run of about a million spaces is too much for the fast encoder's regular expressions;
+    such texts are encoded by ``Codec``, which gives the same ids.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int]):
+        self.ranks, self.added = ranks, added
+        self.fast = tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        self.codec: Codec | None = None
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            self.codec = self.codec or Codec(self.ranks)
+        parts = re.split("(" + "|".join(map(re.escape, self.added)) + ")", text) if self.added else [text]
+        packed = (self.added[p].to_bytes(4, "little") if p in self.added else self.codec.encode(p) for p in parts)
+        return np.frombuffer(b"".join(packed), "<u4")
+
+
 @lru_cache(maxsize=1)
-def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
-    """The tokenizer of a JSON file, whose ids follow the order of its merges.
+def tokenizer(vocabulary: bytes) -> Tokenizer:
+    """The tokenizer of a JSON file's contents, whose ids follow the order of its merges.
 
     The file writes bytes that don't print as characters from U+0100 on, in order.
     """
@@ -47,9 +70,9 @@ def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
     rest = [b for b in range(256) if b not in printed]
     byte_of = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(rest)}
     model = json.loads(vocabulary)
-    special = {t["content"] for t in model["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    added = {t["content"]: t["id"] for t in model["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in added}
+    return Tokenizer(ranks, added)
 
 
 class OpenSequences:
@@ -100,13 +123,13 @@ def token_pieces(documents: DataFrame, vocabulary: bytes, key: str = "doc_id", t
     kind = documents.schema[key].dataType
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoding(vocabulary)
+        encoder = tokenizer(vocabulary)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 rows = []
                 for k, t in zip(part.column(0), part.column(1).to_pylist(), strict=True):
-                    ids = np.append(encoder.encode_to_numpy(t or "", disallowed_special=()), SEPARATOR).astype("<u4")
+                    ids = np.append(encoder.encode(t or ""), SEPARATOR).astype("<u4")
                     first = len(ids) % size or size
                     for piece, start in enumerate([0, *range(first, len(ids), size)]):
                         own = ids[start : start + size if piece else first]
