@@ -1,8 +1,9 @@
 """Extract the main text of web pages by markup and by comparing pages of a host.
 
-The pages of a host are ordered by URL path and each is compared with the one before and
-after it: their text lines are aligned by a longest common subsequence, and lines that
-both have belong to the site's frame and are deleted. Elements that markup names as
+The pages of a host are ordered by URL path and each is compared with the nearest different
+one before and after it: their text lines are aligned by a longest common subsequence, and
+lines that both have belong to the site's frame and are deleted. Copies of a page count as
+one page, whose result they all get. Elements that markup names as
 something else than main text (menus, adverts, forms, comments and the like) are left out
 beforehand. Lines inside ``<article>`` or ``<main>`` are never deleted for being shared,
 since articles may quote each other; where a page has such an element, only its lines are
@@ -142,15 +143,11 @@ def _outline(pages: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.ArrayType(T.IntegerType()))
 def _frame_lines(own: pa.Array, other: pa.Array) -> pa.Array:
-    """Places of the lines outside main text that both pages have in the same order.
-
-    Copies of one page tell nothing of a frame, so none are given for them.
-    """
+    """Places of the lines outside main text that both pages have in the same order."""
     out = []
     for a, b in zip(each_list(own), each_list(other), strict=True):
         shared = common_lines(a.tolist(), b.tolist()) if len(b) else []
-        copies = 10 * len(shared) >= 9 * max(len(a), len(b))
-        out.append([] if copies else [i for i in shared if not a[i] & 1])
+        out.append([i for i in shared if not a[i] & 1])
     return pa.array(out, pa.list_(pa.int32()))
 
 
@@ -185,18 +182,22 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
         F.col(key).alias("_key"), _part(F.col(url), 1).alias("_host"), _part(F.col(url), 2).alias("_path"),
         _outline(F.col(page)).alias("_lines"),
     )
-    ordered = saved(numbered(saved(outlines, "page-outlines"), ["_host", "_path", "_key"]), "page-order")
+    outlines = saved(outlines.where(F.size("_lines") > 0).withColumn("_same", F.xxhash64("_lines")), "page-outlines")
+    first = F.min(F.struct("_path", "_key")).alias("_first")
+    distinct = outlines.groupBy("_host", "_same").agg(first, F.first("_lines").alias("_lines"))
+    distinct = saved(distinct.select("_host", "_same", "_first.*", "_lines"), "distinct-outlines")
+    ordered = saved(numbered(distinct, ["_host", "_path", "_key"]), "page-order")
     partner = ordered.select(
         F.explode(F.array(F.col("position") - 1, F.col("position") + 1)).alias("position"),
         F.col("_host").alias("_their_host"), F.col("_lines").alias("_their_lines"),
     )
     pairs = ordered.join(partner, "position").where("_host = _their_host")
     frame = (
-        pairs.select("_key", _frame_lines("_lines", "_their_lines").alias("_gone"))
+        pairs.select("_host", "_same", _frame_lines("_lines", "_their_lines").alias("_gone"))
         .where(F.size("_gone") > 0)
-        .groupBy("_key")
+        .groupBy("_host", "_same")
         .agg(F.flatten(F.collect_list("_gone")).alias("_gone"))
     )
-    frame = saved(frame, "page-frames")
+    frame = saved(outlines.select("_key", "_host", "_same").join(frame, ["_host", "_same"]).select("_key", "_gone"), "page-frames")
     text = _text_without(F.col(page), F.col("_gone"))
     return pages.join(frame, F.col(key) == F.col("_key"), "left").withColumn("text", text).drop("_key", "_gone", page)
