@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.jobs.common import table_path
-from quarry.llm import bpe, language, near_copies, packing, pages, search, secrets, warc
+from quarry.llm import bpe, language, near_copies, packing, pages, search, secrets, simhash, warc
 from quarry.session import run_folder
 
 
@@ -121,3 +121,11 @@ def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles."""
     groups = near_copies.near_copy_groups(_table(spark, tables_dir, "documents"), width=4, percent=80)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def fingerprint_groups_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document over three-word shingles, and groups of
+    documents whose fingerprints differ in at most three bits."""
+    groups = simhash.near_copies_by_simhash(_table(spark, tables_dir, "documents"), width=3)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
