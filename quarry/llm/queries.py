@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.jobs.common import table_path
-from quarry.llm import bpe, language, near_copies, packing, pages, search, secrets, simhash, warc
+from quarry.llm import bpe, language, near_copies, packing, pages, phrases, search, secrets, simhash, warc
 from quarry.session import run_folder
 
 
@@ -129,3 +129,8 @@ def fingerprint_groups_of_documents(spark: SparkSession, tables_dir: str) -> Dat
     groups = simhash.near_copies_by_simhash(_table(spark, tables_dir, "documents"), width=3)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def set_phrases_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language that stand together most beyond chance."""
+    return phrases.set_phrases(_table(spark, tables_dir, "documents"), least=100, top=2000)
