@@ -37,9 +37,13 @@ from quarry.llm.shingles import mixed
 MOST_WORDS = 5
 #: Beginnings that are grown in one pass; the last power of two of their bounds may go over it.
 WAVE = 1 << 20
+#: The share of all words that the beginnings grown in the first pass make up at most. Each
+#: later pass may take eight times as many. So the scores of rare phrases are known early,
+#: and most frequent beginnings are never grown.
+FIRST_SHARE, GROWTH = 1 / 8, 8
 BITMAP_BITS = 24
 #: Bytes of text that are counted at once.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 BREAK = b"\xff"  # stands in no UTF-8 text
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 10)
 COUNTED = "lang string, phrase string, a long, every long, any long"
@@ -89,11 +93,13 @@ def _holds(bitmap: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
-def _counted(texts: DataFrame, grown: bytes | None, last: bytes | None, asked: bytes | None) -> DataFrame:
-    """Counts of phrases in the columns ``lang`` and ``text`` (binary).
+def _counted(
+    texts: DataFrame, widths: set[int], grown: bytes | None = None, last: bytes | None = None, asked: bytes | None = None
+) -> DataFrame:
+    """Counts of phrases of as many words as ``widths`` holds, in the columns ``lang`` and ``text`` (binary).
 
-    Without bitmaps, all single words are counted; with them, phrases of a beginning in
-    ``grown`` and a word in ``last``, and phrases in ``asked``. ``every`` and ``any`` join the
+    Without bitmaps, all phrases are counted; with them, those of a beginning in ``grown``
+    and a word in ``last``, and those in ``asked``. ``every`` and ``any`` join the
     words before (upper half) and after (lower half) all occurrences by bitwise and and or.
     """
 
@@ -110,19 +116,17 @@ def _counted(texts: DataFrame, grown: bytes | None, last: bytes | None, asked: b
             ends = real if lasting is None else real & _holds(lasting, _longer(np.zeros(1, np.uint64), numbers))
             phrase = np.zeros(len(words), np.uint64)
             whole = np.ones(len(words), bool)
-            for width in range(1, (1 if grown is None else MOST_WORDS) + 1):
+            for width in range(1, max(widths) + 1):
                 n = len(words) - width + 1
                 if n < 1:
                     return
                 before = phrase[:n]
                 phrase = _longer(before, numbers[width - 1 :])
                 whole = whole[:n] & real[width - 1 :]
-                if grown is None:
-                    at = np.flatnonzero(whole)
-                elif width == 1:
+                if width not in widths:
                     continue
-                else:
-                    at = np.flatnonzero(whole & ends[width - 1 :])
+                at = np.flatnonzero(whole & ends[width - 1 :])
+                if growing is not None:
                     at = at[_holds(growing, before[at]) | _holds(asking, phrase[at])]
                 at = at[np.argsort(phrase[at], kind="stable")]
                 if not len(at):
@@ -164,27 +168,28 @@ def _words(phrase: str) -> Column:
     return F.size(F.split(phrase, " "))
 
 
-def _scored(known: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The phrases of ``known`` with their least-scoring cut, and parts whose counts are not known.
+def _scored(phrases: DataFrame, known: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``phrases`` (lang, phrase, a, words) with ``n``, their least-scoring cut, and ``missing``:
+    the parts that ``known`` has no count of.
 
-    Phrases with an unknown part have the least score of their other cuts, and ``open``.
+    A part occurs at least as often as the whole, so a cut with a missing part has at most
+    the score that it gets here.
     """
-    phrases = known.where("words > 1").join(sizes, "lang")
-    cuts = phrases.select("lang", "phrase", "a", "n", "words", "kept", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k"))
+    cuts = phrases.join(sizes, "lang").withColumn("k", F.explode(F.sequence(F.lit(1), F.col("words") - 1)))
     cuts = cuts.withColumns(
         {"left": F.expr("substring_index(phrase, ' ', k)"), "right": F.expr("substring_index(phrase, ' ', k - words)")}
     )
     left = known.select("lang", F.col("phrase").alias("left"), F.col("a").alias("l"))
     right = known.select("lang", F.col("phrase").alias("right"), F.col("a").alias("r"))
     cuts = cuts.join(left, ["lang", "left"], "left").join(right, ["lang", "right"], "left")
-    score = F.expr("cast(1000 * (cast(a as decimal(19,0)) * cast(n as decimal(14,0))) div (cast(l as decimal(19,0)) * cast(r as decimal(19,0))) as long)")
-    cuts = cuts.withColumn("score", score)
-    best = F.min(F.when(F.col("score").isNotNull(), F.struct("score", "k", "l", "r")))
-    scored = cuts.groupBy("lang", "phrase", "a", "n", "kept").agg(best.alias("cut"), F.max(F.col("score").isNull()).alias("open"))
-    missing = cuts.where("l is null").select("lang", "phrase", F.col("left").alias("part")).union(
-        cuts.where("r is null").select("lang", "phrase", F.col("right").alias("part"))
+    score = F.expr(
+        "1000 * (cast(a as decimal(19,0)) * cast(n as decimal(14,0)))"
+        " div (cast(coalesce(l, a) as decimal(19,0)) * cast(coalesce(r, a) as decimal(19,0)))"
     )
-    return scored.select("lang", "phrase", "a", "n", "kept", "cut.*", "open"), missing
+    missing = F.array_compact(F.array(F.when(F.col("l").isNull(), F.col("left")), F.when(F.col("r").isNull(), F.col("right"))))
+    best = F.min(F.struct(score.alias("score"), "k", "l", "r"))
+    scored = cuts.groupBy("lang", "phrase", "a", "words", "n").agg(best.alias("cut"), F.flatten(F.collect_list(missing)).alias("missing"))
+    return scored.select("lang", "phrase", "a", "words", "n", "cut.score", "cut.l", "cut.r", "missing")
 
 
 def set_phrases(
@@ -202,7 +207,7 @@ def set_phrases(
         F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("binary").alias("text")
     )
     # Only what occurs often enough is kept, but n counts all words.
-    counted = saved(_counted(texts, None, None, None), "word-counts")
+    counted = saved(_counted(texts, {1}), "word-counts")
     sizes = saved(counted.groupBy("lang").agg(F.sum("a").alias("n")), "language-sizes")
 
     def often(counts: DataFrame) -> DataFrame:
@@ -215,37 +220,50 @@ def set_phrases(
 
     known = saved(often(counted), "phrases").withColumn("grown", F.lit(False))
     last = _bitmap(known)
+    pending = known.where("words > 1").select("lang", "phrase", "a", "words")
+    best = _scored(pending, known, sizes)
+    share = FIRST_SHARE
     while True:
-        scored, missing = _scored(known, sizes)
-        scored = saved(scored, "phrase-scores")
+        # Phrases with a missing part wait for its count; the others may be among the best.
+        scored = saved(_scored(pending, known, sizes), "phrase-scores")
         place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score")))
-        settled = scored.where("kept and not open").withColumn("place", place).where(F.col("place") <= top)
-        floor = settled.where(F.col("place") == top).select("lang", F.col("score").alias("floor"))
+        settled = best.union(scored.where(F.size("missing") == 0))
+        floor = settled.withColumn("place", place).where(F.col("place") == top).select("lang", F.col("score").alias("floor"))
         limits = saved(sizes.join(floor, "lang", "left").withColumn("floor", F.coalesce("floor", F.lit(0))), "score-floors")
-        bound = F.expr("1000 * cast(n as decimal(19,0)) div a")
+        floors = limits.select("lang", "floor")
+        best = saved(settled.join(floors, "lang").where("score >= floor").drop("floor"), "best-phrases")
+        waiting = scored.where(F.size("missing") > 0).join(floors, "lang").where("score >= floor")
+        asked = saved(waiting.select("lang", F.explode("missing").alias("phrase")).distinct(), "asked-phrases")
+
         frontier = known.where(~F.col("grown") & (F.col("words") < MOST_WORDS)).join(limits, "lang")
-        frontier = frontier.withColumn("bound", bound).where("bound >= floor").select("lang", "phrase", F.floor(F.log2("bound")).alias("band"))
-        open_phrases = scored.where("open").join(limits.select("lang", "floor"), "lang").where("score is null or score >= floor")
-        asked = saved(missing.join(open_phrases, ["lang", "phrase"], "left_semi").select("lang", F.col("part").alias("phrase")).distinct(), "asked-phrases")
-        bands = sorted(frontier.groupBy("band").count().collect(), reverse=True)
-        if not bands and asked.isEmpty():
+        frontier = frontier.withColumn("bound", F.expr("1000 * cast(n as decimal(19,0)) div a")).where("bound >= floor")
+        frontier = frontier.select("lang", "phrase", "words", "a", F.floor(F.log2("bound")).alias("band"))
+        bands = sorted(frontier.groupBy("band").agg(F.count("*"), F.sum("a")).collect(), reverse=True)
+        widths = {r[0] for r in asked.select(_words("phrase")).distinct().collect()}
+        if not bands and not widths:
             break
-        taken, lowest = 0, None
-        for band, rows in bands:
-            if lowest is not None and taken + rows > wave:
+        most = share * (sizes.agg(F.sum("n")).first()[0] or 0)
+        lowest, rows, occurrences = None, 0, 0
+        for band, more_rows, more in bands:
+            rows, occurrences = rows + more_rows, occurrences + more
+            if lowest is not None and (rows > wave or occurrences > most):
                 break
-            taken, lowest = taken + rows, band
-        chosen = saved(frontier.where(F.col("band") >= F.lit(lowest)).select("lang", "phrase"), "grown-phrases")
-        counts = _counted(texts, _bitmap(chosen), last, _bitmap(asked)).where(F.col("a") >= least)
+            lowest = band
+        share *= GROWTH
+        chosen = saved(frontier.where(F.col("band") >= F.lit(lowest)).select("lang", "phrase", "words"), "grown-phrases")
+        widths |= {r[0] + 1 for r in chosen.select("words").distinct().collect()}
+        counts = _counted(texts, widths, _bitmap(chosen), last, _bitmap(asked))
         found = saved(often(counts), "longer-phrases")
         beginning = F.expr("substring_index(phrase, ' ', words - 1)")
         wanted = found.withColumn("beginning", beginning).join(
             chosen.select("lang", F.col("phrase").alias("beginning")), ["lang", "beginning"], "left_semi"
-        ).select("lang", "phrase").union(asked.select("lang", "phrase")).distinct()
+        ).select("lang", "phrase").union(asked).distinct()
         new = found.join(wanted, ["lang", "phrase"], "left_semi").join(known, ["lang", "phrase"], "left_anti")
-        before = known.join(chosen.withColumn("_now", F.lit(True)), ["lang", "phrase"], "left")
+        new = saved(new, "new-phrases")
+        before = known.join(chosen.select("lang", "phrase", F.lit(True).alias("_now")), ["lang", "phrase"], "left")
         before = before.withColumn("grown", F.col("grown") | F.col("_now").isNotNull()).drop("_now")
         known = saved(before.unionByName(new.withColumn("grown", F.lit(False))), "phrases")
+        pending = new.where("kept").union(waiting.select("lang", "phrase", "a", "words", F.lit(True))).select("lang", "phrase", "a", "words")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.where("kept and not open").withColumn("rank", F.row_number().over(order).cast("long"))
+    ranked = best.withColumn("rank", F.row_number().over(order).cast("long"))
     return ranked.where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
