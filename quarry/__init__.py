@@ -7,7 +7,7 @@ Subpackages:
 - ``sources``: readers that turn raw inputs into typed DataFrames.
 - ``operators``: reusable DataFrame operators (keyed aggregates, top-k, halving fold).
 - ``plans``: the jobs themselves, DataFrame in and DataFrame out.
-- ``sinks``: text result folders, versioned snapshot tables, chart documents.
+- ``sinks``: text result folders, versioned folders, tables with a commit log and upsert, chart documents.
 - ``streaming``: Structured Streaming jobs over message topics.
 - ``jobs``: table-level entry points taking ``(spark, tables_dir)``.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.jobs.common import table_path
 from quarry.plans import receipts
 from quarry.session import run_folder
-from quarry.sinks.snapshot import SnapshotTable
+from quarry.sinks.keyed import KeyedTable
 from quarry.sinks.versions import write_version
 from quarry.sources.keyed import scan_family
 
@@ -45,9 +45,9 @@ def sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return receipts.sales_by_month(sales_cells(spark, tables_dir))
 
 
-def totals_table(spark: SparkSession, tables_dir: str, root: str) -> SnapshotTable:
+def totals_table(spark: SparkSession, tables_dir: str, root: str) -> KeyedTable:
     """The per-day totals table at ``root``, created from the current rows when missing."""
-    table = SnapshotTable(spark, root, receipts.DAY_TOTALS_SCHEMA, "day")
+    table = KeyedTable(spark, root, receipts.DAY_TOTALS_SCHEMA, "day")
     table.create_if_missing(
         spark.read.schema(receipts.DAY_TOTALS_SCHEMA).parquet(table_path(tables_dir, TOTALS))
     )
@@ -55,7 +55,7 @@ def totals_table(spark: SparkSession, tables_dir: str, root: str) -> SnapshotTab
 
 
 def run_sales_by_day(
-    spark: SparkSession, cells: DataFrame, totals: SnapshotTable, out: str
+    spark: SparkSession, cells: DataFrame, totals: KeyedTable, out: str
 ) -> tuple[DataFrame, DataFrame]:
     """The per-day sales job: report rejects, sum per day, upsert the totals table.
 

@@ -4,6 +4,10 @@ Each function replays the exported topic as a stream, runs the job until it has
 with everything available, and returns the job's table as it stands then. Checkpoint and
 tables lie under ``root``: a later call on the same root reads only what is new. Without a
 root, a job takes a fresh folder of the session's shared work folder.
+
+``stream`` takes the place of the export: any streaming DataFrame with a topic's columns, such
+as ``read_kafka_stream(spark, servers, options={"startingOffsets": ...})``. ``view`` names a
+view in Spark's catalog that shows the served table after each micro-batch.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.jobs.common import table_path
 from quarry.session import run_folder
+from quarry.sources.topic import subscribed
 from quarry.streaming.sliced import SlicedSink
 from quarry.streaming.topic_jobs import (
     LandedMessages,
@@ -22,6 +27,7 @@ from quarry.streaming.topic_jobs import (
 )
 from quarry.streaming.totals import (
     BatchCountsSink,
+    BurstAlertsSink,
     HalvingMeanSink,
     LiveSmoothedCountsSink,
     RunningMeanSink,
@@ -38,37 +44,57 @@ def _landed(spark: SparkSession, out: str) -> LandedMessages:
     return landed
 
 
-def _caught_up(spark: SparkSession, tables_dir: str, kind: type[SlicedSink], name: str, root: str | None) -> DataFrame:
+def _caught_up(
+    spark: SparkSession, tables_dir: str, kind: type[SlicedSink], name: str, root: str | None,
+    stream: DataFrame | None, **options: str | None,
+) -> DataFrame:
     out = root or run_folder(spark, name)
-    sink = kind(spark, f"{out}/serving")
-    step = landing(_landed(spark, out), sink)
-    run_until_caught_up(topic_stream(spark, table_path(tables_dir, TABLE)), step, f"{out}/checkpoint")
+    sink = kind(spark, f"{out}/serving", **options)
+    records = topic_stream(spark, table_path(tables_dir, TABLE)) if stream is None else subscribed(stream)
+    run_until_caught_up(records, landing(_landed(spark, out), sink), f"{out}/checkpoint")
     return sink.serving()
 
 
-def stream_smoothed_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_smoothed_counts(
+    spark: SparkSession, tables_dir: str, root: str | None = None, stream: DataFrame | None = None, view: str | None = None
+) -> DataFrame:
     """Serving table of halving-smoothed per-batch token counts."""
-    return _caught_up(spark, tables_dir, SmoothedCountsSink, "stream_smoothed_counts", root)
+    return _caught_up(spark, tables_dir, SmoothedCountsSink, "stream_smoothed_counts", root, stream, view=view)
 
 
-def stream_token_totals(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_token_totals(
+    spark: SparkSession, tables_dir: str, root: str | None = None, stream: DataFrame | None = None, view: str | None = None
+) -> DataFrame:
     """Serving table of every token's cumulative count."""
-    return _caught_up(spark, tables_dir, TokenTotalsSink, "stream_token_totals", root)
+    return _caught_up(spark, tables_dir, TokenTotalsSink, "stream_token_totals", root, stream, view=view)
 
 
-def stream_running_mean_by_key(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_running_mean_by_key(
+    spark: SparkSession, tables_dir: str, root: str | None = None, stream: DataFrame | None = None, view: str | None = None
+) -> DataFrame:
     """Serving table of the mean pair value per key."""
-    return _caught_up(spark, tables_dir, RunningMeanSink, "stream_running_mean_by_key", root)
+    return _caught_up(spark, tables_dir, RunningMeanSink, "stream_running_mean_by_key", root, stream, view=view)
 
 
-def stream_batch_token_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_batch_token_counts(
+    spark: SparkSession, tables_dir: str, root: str | None = None, stream: DataFrame | None = None
+) -> DataFrame:
     """Per-batch token counts, one row for each batch and token."""
-    return _caught_up(spark, tables_dir, BatchCountsSink, "stream_batch_token_counts", root)
+    return _caught_up(spark, tables_dir, BatchCountsSink, "stream_batch_token_counts", root, stream)
 
 
-def stream_halving_mean_by_key(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_halving_mean_by_key(
+    spark: SparkSession, tables_dir: str, root: str | None = None, stream: DataFrame | None = None, view: str | None = None
+) -> DataFrame:
     """Serving table of the pair values per key, folded by halving in the order of arrival."""
-    return _caught_up(spark, tables_dir, HalvingMeanSink, "stream_halving_mean_by_key", root)
+    return _caught_up(spark, tables_dir, HalvingMeanSink, "stream_halving_mean_by_key", root, stream, view=view)
+
+
+def stream_burst_alerts(
+    spark: SparkSession, tables_dir: str, root: str | None = None, stream: DataFrame | None = None
+) -> DataFrame:
+    """Batches in which a token occurs more than three times as often as expected."""
+    return _caught_up(spark, tables_dir, BurstAlertsSink, "stream_burst_alerts", root, stream)
 
 
 def live_stream_smoothed_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.jobs.common import lines_table, table_path
 from quarry.plans import users
 from quarry.session import run_folder
-from quarry.sinks.snapshot import SnapshotTable
+from quarry.sinks.keyed import KeyedTable
 from quarry.sinks.versions import write_version
 
 TABLE = "user_rows"
@@ -19,15 +19,15 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines_table(spark, tables_dir, TABLE)
 
 
-def board_table(spark: SparkSession, tables_dir: str, root: str) -> SnapshotTable:
-    """The board as a snapshot table at ``root``, created from the current board rows
+def board_table(spark: SparkSession, tables_dir: str, root: str) -> KeyedTable:
+    """The board as a keyed table at ``root``, created from the current board rows
     in ``tables_dir`` when it does not exist yet."""
-    table = SnapshotTable(spark, root, users.BOARD_SCHEMA, "reputation")
+    table = KeyedTable(spark, root, users.BOARD_SCHEMA, "reputation")
     table.create_if_missing(spark.read.schema(users.BOARD_SCHEMA).parquet(table_path(tables_dir, BOARD)))
     return table
 
 
-def run_top_ten(spark: SparkSession, lines: DataFrame, board: SnapshotTable, out: str) -> tuple[DataFrame, DataFrame]:
+def run_top_ten(spark: SparkSession, lines: DataFrame, board: KeyedTable, out: str) -> tuple[DataFrame, DataFrame]:
     """The top-ten job: report rejects, rank, upsert the board.
 
     The dump is parsed once: every row-element line is written under ``<out>/checked``

@@ -254,3 +254,15 @@ def top_viral_videos(lines: DataFrame, k: int = 10) -> DataFrame:
     rates = video_view_rates(lines).where(F.col("view_rate").isNotNull())
     per_video = rates.groupBy("video_id").agg(F.max("view_rate").alias("view_rate"))
     return top_k(per_video, "view_rate", "video_id", k)
+
+
+def related_video_rank(lines: DataFrame) -> DataFrame:
+    """``video_id, links_in, rank`` of every video, ranked by the related-video links to it.
+
+    A video links once to each other video of the catalog that any of its lines names.
+    """
+    named = related_videos(lines)
+    videos = named.select(F.col("video_id").alias("id")).distinct()
+    pairs = named.select(F.col("video_id").alias("source"), F.explode("related").alias("target"))
+    links = pairs.where("source <> target").distinct().join(videos.withColumnRenamed("id", "target"), "target", "left_semi")
+    return link_rank(videos, links).withColumnRenamed("id", "video_id")

@@ -12,7 +12,7 @@ expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import int32_or_null
@@ -109,3 +109,29 @@ def value_pair_means(messages: DataFrame) -> DataFrame:
     _, key, value = pair_parts("value")
     pairs = messages.select(key.alias("key"), value.alias("v")).where(F.col("v").isNotNull())
     return pairs.groupBy("key").agg(F.avg(F.col("v").cast("double")).alias("mean"))
+
+
+def bursts(counts: DataFrame, parts: DataFrame) -> DataFrame:
+    """``batch_id, word, n, expected`` of the batches that hold a token more than three times as
+    often as its smoothed count just before them.
+
+    ``counts`` (slice, batch_id, word, n) has whole slices of the tokens' batches; ``parts``
+    are the halving parts of all their slices up to the last of these. A token's first batch
+    is no burst.
+    """
+    history = parts.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("slice", "values", "first", "folded"))).alias("parts"))
+    earlier = F.filter("parts", lambda p: p["slice"] < F.col("slice"))
+    state = F.aggregate(
+        earlier,
+        F.lit(None).cast("double"),
+        lambda s, p: F.coalesce(s, p["first"]) * F.pow(F.lit(2.0), -p["values"]) + p["folded"],
+    )
+    starts = counts.select("slice", "word").distinct().join(history, "word").select("slice", "word", state.alias("start"))
+    order = Window.partitionBy("slice", "word").orderBy("batch_id")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    # After k batches of a slice, the state is (start + sum of n_i * 2^(i-1)) / 2^k.
+    place = counts.withColumn("place", F.row_number().over(order) - 1)
+    weighted = F.coalesce(F.sum(F.col("n") * F.pow(F.lit(2.0), F.col("place"))).over(before), F.lit(0.0))
+    summed = place.withColumns({"summed": weighted, "oldest": F.first("n").over(before).cast("double")}).join(starts, ["slice", "word"])
+    expected = (F.coalesce("start", "oldest") + F.col("summed")) * F.pow(F.lit(2.0), -F.col("place"))
+    return summed.select("batch_id", "word", "n", expected.alias("expected")).where("n > 3 * expected + 0.000001")

@@ -57,3 +57,14 @@ SELECT DISTINCT ON (partition, "offset") partition, "offset", ts, value,
        CAST(floor(epoch_us(ts) / 2000000) AS BIGINT) AS batch_id
 FROM topic_records WHERE topic = 'avg'
 """
+
+BURST_ALERTS_SQL = _TOKENS + """
+, counts AS (SELECT word, batch_id, count(*) AS n FROM tokens GROUP BY 1, 2),
+listed AS (SELECT word, list(batch_id ORDER BY batch_id) AS b, list(n ORDER BY batch_id) AS ns FROM counts GROUP BY 1),
+placed AS (SELECT word, b, ns, unnest(range(2, len(ns) + 1)) AS i FROM listed),
+smoothed AS (
+    SELECT b[i] AS batch_id, word, ns[i] AS n,
+           list_reduce(list_transform(ns[1:i - 1], lambda x: CAST(x AS DOUBLE)), lambda s, x: (s + x) / 2) AS expected
+    FROM placed)
+SELECT batch_id, word, n, expected FROM smoothed WHERE n > 3 * expected + 0.000001
+"""

@@ -1,6 +1,6 @@
 """Session construction and the shared work folder.
 
-Jobs that write (result folders, snapshot tables, stream checkpoints) place their
+Jobs that write (result folders, keyed tables, stream checkpoints) place their
 output under the folder the cluster names in ``spark.checkpoint.dir``. On a local
 master with no such setting, a fresh temporary folder is used instead; on a cluster
 the setting is required, because a machine-local folder would not survive the loss

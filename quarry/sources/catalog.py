@@ -3,7 +3,7 @@
 Fields, counted from 0 after trailing tabs are removed:
 
     0 video_id, 1 uploader, 2 age (days), 3 category, 4 length (seconds),
-    5 views, 6 rating, 7+ related ids (never read)
+    5 views, 6 rating, 7 ratings, 8 comments, 9+ ids of related videos
 
 A line with fewer than six fields is short. Fields are taken exactly as written: no
 trimming, no case folding, double quotes are ordinary characters.
@@ -18,8 +18,9 @@ from quarry.functions.numbers import guarded_numeral, meets_short_guard, numeral
 
 FIELD_NAMES = ("video_id", "uploader", "age", "category", "length", "views", "rating")
 MIN_FIELDS = 6
+FIRST_RELATED = 9
 
-# Only the first seven fields are ever read; splitting with a limit keeps the
+# Most jobs read only the first seven fields; splitting with a limit keeps the
 # related-id tail (which can be very long) in one unsplit remainder.
 _SPLIT_LIMIT = len(FIELD_NAMES) + 1
 
@@ -38,6 +39,14 @@ def video_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     ).select("value", "n_fields", *fields)
 
 
+def related_videos(lines: DataFrame, value: str = "value") -> DataFrame:
+    """``video_id`` and ``related``, the ids that the line names, of each line with at least six fields."""
+    fields = F.split(F.rtrim(F.col(value), F.lit("\t")), "\t")
+    split = lines.where(~is_short(field_count(value))).select(F.explode(F.array(fields)).alias("_parts"))
+    named = F.filter("_parts", lambda _, i: i >= FIRST_RELATED)
+    return split.select(F.get("_parts", F.lit(0)).alias("video_id"), named.alias("related"))
+
+
 def field_count(value: Column | str = "value") -> Column:
     """Number of fields of a line, from its tabs alone."""
     trimmed = F.rtrim(F.col(value) if isinstance(value, str) else value, F.lit("\t"))

@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sinks.keyed import KeyedTable
+from quarry.sinks.parts import PartTable
+
 PLACE = "slice bigint, micro_batch bigint, attempt bigint"
 
 
@@ -50,18 +53,9 @@ class SlicedTable:
 
     def read(self, slices: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given slices (of all, by default), each micro-batch once."""
-        return self._latest(self.all_attempts(slices), "micro_batch")
-
-    def read_latest(self) -> DataFrame:
-        """Of each slice, only the rows that the last micro-batch to touch it wrote."""
-        return self._latest(self.all_attempts(), "slice")
-
-    def _latest(self, rows: DataFrame, group: str) -> DataFrame:
+        rows = self.all_attempts(slices)
         # Only folder names are read for this, no columns.
-        writes = rows.groupBy(group).agg(F.max(F.struct("micro_batch", "attempt")).alias("_w"))
-        latest = writes.select(
-            *({group} - {"micro_batch"}), F.col("_w.micro_batch").alias("micro_batch"), F.col("_w.attempt").alias("attempt")
-        )
+        latest = rows.groupBy("micro_batch").agg(F.max("attempt").alias("attempt"))
         return rows.join(latest, latest.columns, "left_semi")
 
     def append(self, rows: DataFrame, micro_batch: int) -> int:
@@ -78,21 +72,28 @@ class SlicedTable:
 
 
 class SlicedSink:
-    """``foreachBatch`` sink for a result that slices can be summarised for.
+    """``foreachBatch`` sink for a keyed table that slices of record time can be summarised for.
 
     Subclasses give three steps. ``entries`` reduces the records of a micro-batch; they are
     added to the entries of their slices. ``summarise`` turns all entries of the touched
-    slices into their new summaries. ``combine`` makes the served table of the latest
-    summaries. The result is the same however the stream is cut, and however late or often
-    a micro-batch comes.
+    slices into their new summaries, which take the place of the old ones. ``combine`` makes
+    rows of the served table of all summaries of a key; this is done for the keys of the
+    micro-batch, which are then upserted. The table is the same however the stream is cut,
+    and however late or often a micro-batch comes.
+
+    Entries, summaries and the table lie under ``root``. Each micro-batch is one commit of
+    the table (see :mod:`quarry.sinks.parts`), so readers see all of it or nothing.
     """
 
     entry_schema: str
     summary_schema: str
+    table_schema: str
+    key: str
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, view: str | None = None):
         self.entry_table = SlicedTable(spark, f"{root}/entries", self.entry_schema)
-        self.summary_table = SlicedTable(spark, f"{root}/summaries", self.summary_schema)
+        self.summary_table = PartTable(spark, f"{root}/summaries", f"slice bigint, {self.summary_schema}")
+        self.table = KeyedTable(spark, f"{root}/table", self.table_schema, self.key, view=view)
 
     def slice_column(self, micro_batch: int) -> Column:
         raise NotImplementedError
@@ -110,8 +111,16 @@ class SlicedSink:
         slices = touched_slices(records, self.slice_column(micro_batch))
         if not slices:
             return
-        self.entry_table.append(self.entries(records, micro_batch), micro_batch)
-        self.summary_table.append(self.summarise(self.entry_table.read(slices)), micro_batch)
+        attempt = self.entry_table.append(self.entries(records, micro_batch), micro_batch)
+        entries = self.entry_table.read(slices)
+        self.summary_table.replace(self.summarise(entries).withColumn("part", F.col("slice")), slices)
+        self.serve(entries.where((F.col("micro_batch") == micro_batch) & (F.col("attempt") == attempt)), slices)
+
+    def serve(self, new: DataFrame, slices: list[int]) -> None:
+        """Bring the table up to date with the ``new`` entries, which lie in ``slices``."""
+        changed = self.summary_table.read().join(new.select(self.key).distinct(), self.key, "left_semi")
+        self.table.upsert(self.combine(changed))
 
     def serving(self) -> DataFrame:
-        return self.combine(self.summary_table.read_latest())
+        """The served table as of now."""
+        return self.table.read()

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import message_tokens
 from quarry.operators.fold import halving_parts, join_halving_parts
-from quarry.plans.messages import ARRIVAL, arrived_pairs
+from quarry.plans.messages import ARRIVAL, arrived_pairs, bursts
+from quarry.sinks.parts import PartTable
 from quarry.sources.topic import batch_of, slice_of
 from quarry.streaming.sliced import SlicedSink
 
@@ -26,7 +27,8 @@ class MessageSink(SlicedSink):
 class TokenTotalsSink(MessageSink):
     """Every token's cumulative count (``word, n``)."""
 
-    entry_schema = summary_schema = "word string, n bigint"
+    entry_schema = summary_schema = table_schema = "word string, n bigint"
+    key = "word"
 
     def entries(self, records: DataFrame, micro_batch: int) -> DataFrame:
         rows = records.select(
@@ -45,6 +47,8 @@ class RunningMeanSink(MessageSink):
     """The number and mean of the pair values per key (``key, n, mean``)."""
 
     entry_schema = summary_schema = "key string, n bigint, total bigint"
+    table_schema = "key string, n bigint, mean double"
+    key = "key"
 
     def entries(self, records: DataFrame, micro_batch: int) -> DataFrame:
         pairs = arrived_pairs(records).select(self.slice_column(micro_batch).alias("slice"), "key", "v")
@@ -60,17 +64,17 @@ class RunningMeanSink(MessageSink):
         return sums.select("key", "n", (F.col("total") / F.col("n")).alias("mean"))
 
 
-class BatchCountsSink(SlicedSink):
-    """Each token's count in each batch (``batch_id, word, n``), one row for both.
+class BatchSink(SlicedSink):
+    """A sink whose entries are each token's counts in each batch.
 
-    ``batch`` gives a record its batch (default: the 2-second interval of ``ts``). A record
-    that comes late adds to the row that is there.
+    ``batch`` gives a record its batch (default: the 2-second interval of ``ts``).
     """
 
-    entry_schema = summary_schema = "batch_id bigint, word string, n bigint"
+    entry_schema = "batch_id bigint, word string, n bigint"
+    key = "word"
 
-    def __init__(self, spark: SparkSession, root: str, batch: Column | None = None):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, batch: Column | None = None, view: str | None = None):
+        super().__init__(spark, root, view)
         self.batch = batch if batch is not None else batch_of("ts")
 
     def batch_column(self, micro_batch: int) -> Column:
@@ -89,17 +93,31 @@ class BatchCountsSink(SlicedSink):
     def _whole_batches(self, entries: DataFrame) -> DataFrame:
         return entries.groupBy("slice", "batch_id", "word").agg(F.sum("n").alias("n"))
 
+
+class BatchCountsSink(BatchSink):
+    """Each token's count in each batch (``batch_id, word, n``), one row for both.
+
+    A record that comes late adds to the row that is there. The summaries of the slices are
+    the served table itself.
+    """
+
+    summary_schema = table_schema = BatchSink.entry_schema
+
     def summarise(self, entries: DataFrame) -> DataFrame:
         return self._whole_batches(entries)
 
-    def combine(self, summaries: DataFrame) -> DataFrame:
-        return summaries.select("batch_id", "word", "n")
+    def serve(self, new: DataFrame, slices: list[int]) -> None:
+        pass
 
+    def serving(self) -> DataFrame:
+        return self.summary_table.read().select("batch_id", "word", "n")
 
-class SmoothedCountsSink(BatchCountsSink):
+
+class SmoothedCountsSink(BatchSink):
     """Each token's count, smoothed by halving over the batches that hold it (``word, count``)."""
 
     summary_schema = "word string, values bigint, first double, folded double"
+    table_schema = "word string, count double"
 
     def summarise(self, entries: DataFrame) -> DataFrame:
         return halving_parts(self._whole_batches(entries), "word", ["batch_id"], "n")
@@ -120,6 +138,8 @@ class HalvingMeanSink(MessageSink):
 
     entry_schema = "ts timestamp, partition int, offset bigint, pos int, key string, v int"
     summary_schema = "key string, values bigint, first double, folded double"
+    table_schema = "key string, halved double"
+    key = "key"
 
     def entries(self, records: DataFrame, micro_batch: int) -> DataFrame:
         return arrived_pairs(records).withColumn("slice", self.slice_column(micro_batch))
@@ -129,3 +149,30 @@ class HalvingMeanSink(MessageSink):
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         return join_halving_parts(summaries, "key")
+
+
+class BurstAlertsSink(SmoothedCountsSink):
+    """Batches in which a token occurs far more often than its smoothed count before them
+    (``batch_id, word, n, expected``).
+
+    The alerts lie in parts by slice. A record that comes late changes what is expected in
+    all later batches of its token, so their alerts are withdrawn and raised anew.
+    """
+
+    alert_schema = "batch_id bigint, word string, n bigint, expected double"
+
+    def __init__(self, spark: SparkSession, root: str, batch: Column | None = None):
+        super().__init__(spark, root, batch)
+        self.alert_table = PartTable(spark, f"{root}/alerts", self.alert_schema)
+
+    def serve(self, new: DataFrame, slices: list[int]) -> None:
+        words = new.select("word").distinct()
+        later = [s for s in self.summary_table.parts() if s >= min(slices)]
+        counts = self._whole_batches(self.entry_table.read(later)).join(words, "word", "left_semi")
+        parts = self.summary_table.read().join(words, "word", "left_semi")
+        others = self.alert_table.read(later).join(words, "word", "left_anti")
+        alerts = bursts(counts, parts).unionByName(others)
+        self.alert_table.replace(alerts.withColumn("part", slice_of("batch_id")), later)
+
+    def serving(self) -> DataFrame:
+        return self.alert_table.read()

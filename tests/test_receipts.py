@@ -7,7 +7,7 @@ import pytest
 from quarry.jobs import receipts as jobs
 from quarry.plans import receipts, receipts_sql
 from quarry.session import run_folder
-from quarry.sinks.snapshot import SnapshotTable
+from quarry.sinks.keyed import KeyedTable
 from tests.conftest import assert_matches_sql, rows_match
 
 CELLS = [
@@ -57,7 +57,7 @@ def test_month_rollup(cells):
 
 def test_upsert_keeps_days_and_columns(spark, cells):
     root = f"{run_folder(spark, 'test_totals')}/day_totals"
-    table = SnapshotTable(spark, root, receipts.DAY_TOTALS_SCHEMA, "day")
+    table = KeyedTable(spark, root, receipts.DAY_TOTALS_SCHEMA, "day")
     table.create_if_missing(
         spark.createDataFrame([("20231231", 5, "manual"), ("20240101", 1, "nightly")], receipts.DAY_TOTALS_SCHEMA)
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.jobs import messages as batch_jobs
 from quarry.jobs import streams
+from quarry.plans.messages_sql import BURST_ALERTS_SQL
 from quarry.session import run_folder
 from quarry.streaming.sliced import SlicedTable
 from quarry.streaming.topic_jobs import LandedMessages, landing, run_until_caught_up
@@ -88,6 +89,48 @@ def test_tables_without_their_checkpoint_are_refused(spark):
         streams.stream_token_totals(spark, f"{out}/tables", root=f"{out}/job")
 
 
+def test_plain_spark_reads_the_served_table_by_its_log(spark):
+    out = run_folder(spark, "test_served")
+    view = "served_by_name"
+    for n, rows in enumerate((FIRST, LATE), 1):
+        _deliver(spark, f"{out}/tables", rows)
+        got = streams.stream_smoothed_counts(spark, f"{out}/tables", root=f"{out}/job", view=view)
+        table = f"{out}/job/serving/table"
+        log = spark.read.text(f"{table}/log/{n - 1:012d}").collect()
+        plain = spark.read.parquet(*[f"{table}/{r.value.split(chr(9))[1]}" for r in log])
+        assert plain.columns == ["word", "count"]
+        assert rows_match(plain.collect(), got.collect())
+        assert rows_match(spark.newSession().table(f"default.{view}").collect(), got.collect())
+    spark.sql(f"DROP VIEW {view}")
+
+
+def test_bursts_are_withdrawn_and_raised_by_late_records(spark, duck):
+    out = run_folder(spark, "test_bursts")
+    # Made-up deliveries: a burst at minute 20, then late records that make it expected, and
+    # some that make one of a later slice. All are delivered again at the end.
+    burst = _records(20, 100, ["a a a a a a a a", "b"]) + _records(31, 120, ["b b b b", "a"])
+    calm = _records(5, 0, ["a b", "c"])
+    late = _records(19, 50, ["a a a a a a"]) + _records(25, 60, ["b", "a a a a a a a a a a a a a a a a a a a a a a a a a a a a"])
+    seen = []
+    for rows in (calm, burst, late, burst + calm):
+        _deliver(spark, f"{out}/tables", rows)
+        got = [tuple(r) for r in streams.stream_burst_alerts(spark, f"{out}/tables", root=f"{out}/job").collect()]
+        con = duck.cursor()
+        con.sql(f"CREATE OR REPLACE TEMP VIEW topic_records AS SELECT * FROM '{out}/tables/topic_records.parquet/*.parquet'")
+        assert rows_match(got, con.sql(BURST_ALERTS_SQL).fetchall())
+        seen.append({(b, w) for b, w, _, _ in got})
+    assert seen[1] - seen[2] and seen[2] - seen[1] and seen[2] == seen[3]
+
+
+def test_a_stream_with_reader_options_takes_the_place_of_the_export(spark):
+    out = run_folder(spark, "test_source")
+    _deliver(spark, f"{out}/tables", FIRST)
+    _deliver(spark, f"{out}/tables", LATE)
+    stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{out}/tables/topic_records.parquet")
+    got = streams.stream_token_totals(spark, "", root=f"{out}/job", stream=stream)
+    assert rows_match(got.collect(), streams.stream_token_totals(spark, f"{out}/tables").collect())
+
+
 def test_a_micro_batch_reads_only_the_slices_it_touches(spark):
     table = SlicedTable(spark, f"{run_folder(spark, 'test_slices')}/t", "x int")
     for i in range(6):

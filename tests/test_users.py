@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.jobs import users as jobs
 from quarry.plans import users, users_sql
 from quarry.session import run_folder
-from quarry.sinks.snapshot import SnapshotTable
+from quarry.sinks.keyed import KeyedTable
 from tests.conftest import assert_matches_sql, rows_match
 
 # Made-up dump lines: wrapper lines, entities, a repeated attribute, bad values.
@@ -74,7 +73,7 @@ def test_collapse_is_order_free(spark, dump):
 
 def test_board_upsert_keeps_other_rows_and_is_idempotent(spark, dump):
     root = f"{run_folder(spark, 'test_board')}/board"
-    board = SnapshotTable(spark, root, users.BOARD_SCHEMA, "reputation")
+    board = KeyedTable(spark, root, users.BOARD_SCHEMA, "reputation")
     old = spark.createDataFrame([(101, (1, 101)), (7, (7, 7))], users.BOARD_SCHEMA)
     board.create_if_missing(old)
     top = users.top_users_by_reputation(dump)
@@ -83,7 +82,7 @@ def test_board_upsert_keeps_other_rows_and_is_idempotent(spark, dump):
     assert rows_match(first, second)
     got = {r.reputation: (r.info.id, r.info.rep) for r in first}
     assert got == {2500: (4, 2500), 101: (3, 101), 1: (-1, 1), 7: (7, 7)}
-    assert len(glob.glob(f"{root}/v=*/_SUCCESS")) == 3
+    assert board.files.commits() == 3
 
 
 @pytest.mark.parametrize(
