@@ -134,3 +134,4 @@ top_videos_by_views = _simple(catalog.top_videos_by_views)
 top_viral_videos = _simple(catalog.top_viral_videos)
 approx_distinct_uploaders_by_category = _simple(catalog.approx_distinct_uploaders_by_category)
 approx_median_views_by_category = _simple(catalog.approx_median_views_by_category)
+related_video_rank = _simple(catalog.related_video_rank)

@@ -8,6 +8,7 @@ from quarry.jobs.common import table_path
 from quarry.plans import words
 from quarry.session import run_folder
 from quarry.sinks.text import read_kv_folder, write_kv_text
+from quarry.sources.lines import read_text_files
 
 TABLE = "text_lines"
 DOCUMENTS = "documents"
@@ -54,4 +55,9 @@ top_words = _simple(words.top_words)
 word_count_per_file = _simple(words.word_count_per_file)
 approx_top_words = _simple(words.approx_top_words)
 approx_distinct_words = _simple(words.approx_distinct_words)
-file_keywords = _simple(words.file_keywords)
+
+
+def file_keywords(spark: SparkSession, tables_dir: str, text_folder: str | None = None) -> DataFrame:
+    """The ten words that set each corpus file apart; with ``text_folder``, of the plain text
+    files in it."""
+    return words.file_keywords(corpus(spark, tables_dir) if text_folder is None else read_text_files(spark, text_folder))

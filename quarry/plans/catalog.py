@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import count_by_key, mean_by_key
+from quarry.operators.link_rank import link_rank
 from quarry.operators.ranking import top_k
 from quarry.sources.catalog import (
     complete_rows,
     field_count,
     is_short,
     rating_value,
+    related_videos,
     video_fields,
     with_guarded_metrics,
     with_unguarded_views,

@@ -23,5 +23,10 @@ def read_lines(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line of the plain text files in ``folder``: ``path, value``."""
-    return spark.read.text(folder).select(F.col("_metadata.file_path").alias("path"), "value")
+    """One row per line of the plain text files in ``folder``: ``path, value``.
+
+    An empty file has one row, with a null ``value``.
+    """
+    path = F.col("_metadata.file_path").alias("path")
+    empty = spark.read.format("binaryFile").load(folder).where("length = 0")
+    return spark.read.text(folder).select(path, "value").union(empty.select(path, F.lit(None).cast("string")))

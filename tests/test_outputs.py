@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from quarry.jobs import catalog, receipts, users
-from quarry.plans import words
+from quarry.jobs.words import file_keywords
 from quarry.session import run_folder
 from quarry.sinks.text import read_kv_text
 from quarry.sinks.versions import latest_version
-from quarry.sources.lines import read_text_files
 from tests.conftest import rows_match
 
 
@@ -73,7 +74,9 @@ def test_keywords_of_plain_text_files(spark, tmp_path):
     (tmp_path / "a.txt").write_text("the cat the cat\nthe end\n")
     (tmp_path / "b.txt").write_text("the dog\n\n")
     (tmp_path / "c.txt").write_text("\n")
-    got = words.file_keywords(read_text_files(spark, str(tmp_path))).collect()
+    (tmp_path / "empty.txt").touch()
+    got = file_keywords(spark, "", text_folder=str(tmp_path)).collect()
+    assert math.isclose(next(r.score for r in got if r.word == "cat"), 2 * math.log(4))
     found = {(r.path.rsplit("/", 1)[1], r["rank"], r.word, r.n) for r in got}
     assert found == {
         ("a.txt", 1, "cat", 2), ("a.txt", 2, "the", 3), ("a.txt", 3, "end", 1), ("b.txt", 1, "dog", 1), ("b.txt", 2, "the", 1),
