@@ -27,6 +27,9 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
 
     An empty file has one row, with a null ``value``.
     """
-    path = F.col("_metadata.file_path").alias("path")
-    empty = spark.read.format("binaryFile").load(folder).where("length = 0")
-    return spark.read.text(folder).select(path, "value").union(empty.select(path, F.lit(None).cast("string")))
+    lines = spark.read.text(folder).select(F.col("_metadata.file_path").alias("path"), "value")
+    # Spark reads no empty files, so they are taken from the folder's list.
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(place)
+    empty = [s.getPath() for s in listed if s.isFile() and s.getLen() == 0 and s.getPath().getName()[0] not in "._"]
+    return lines.union(spark.createDataFrame([(p.toString(), None) for p in empty], "path string, value string"))
