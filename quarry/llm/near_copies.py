@@ -320,11 +320,12 @@ def near_copy_groups(
     ``percent`` / 100 are linked; ``component_id`` is the least key that links lead to, the
     document's own included. Whole texts count. A text with fewer words is one shingle; a
     null, empty or blank text has none and is linked with nothing. ``key`` is a whole
-    number that tells rows apart.
+    number that tells rows apart; repeated rows have the same group. A row without a key
+    joins the group of rows with equal shingles; if there are none, ``component_id`` is null.
     """
     documents = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sets = saved(_sets(documents, width), "shingle-sets")
-    equal = sets.where("n_shingles > 0").groupBy("digest", "signature").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
+    equal = sets.where("n_shingles > 0 and id is not null").groupBy("digest", "signature").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
     distinct = saved(equal, "distinct-sets")
 
     trees = distinct.select("id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
@@ -380,8 +381,14 @@ def near_copy_groups(
 def drop_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row of each group of near copies, the one with the least key.
 
-    All columns stay as they are. Rows without words are all kept.
+    All columns stay as they are. Rows without words are all kept, and so are rows without a
+    key. Of rows with the same key, one is kept.
     """
     groups = near_copy_groups(documents, key, text, width, percent)
-    kept = groups.where(F.col(key) == F.col("component_id")).select(key)
-    return documents.join(kept, key, "left_semi")
+    kept = groups.where(F.col(key) == F.col("component_id")).groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_times"))
+    kept = saved(kept, "kept-keys")
+    found = documents.join(kept, documents[key] == kept["_key"], "left").where(F.col("_key").isNotNull() | F.col(key).isNull())
+    if not kept.where("_times > 1").isEmpty():
+        once = found.where(F.coalesce("_times", F.lit(1)) == 1)
+        found = once.union(found.where("_times > 1").dropDuplicates([key]))
+    return found.select(*documents.columns)
