@@ -386,7 +386,6 @@ def drop_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "tex
     """
     groups = near_copy_groups(documents, key, text, width, percent)
     kept = groups.where(F.col(key) == F.col("component_id")).groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_times"))
-    kept = saved(kept, "kept-keys")
     found = documents.join(kept, documents[key] == kept["_key"], "left").where(F.col("_key").isNotNull() | F.col(key).isNull())
     if not kept.where("_times > 1").isEmpty():
         once = found.where(F.coalesce("_times", F.lit(1)) == 1)
