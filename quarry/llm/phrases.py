@@ -22,16 +22,15 @@ occurrences alone: all have the same word before, or all have the same word afte
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from xxhash import xxh3_64_intdigest
 
 from quarry.llm.ordering import saved
-from quarry.llm.runs import WordNumbers
 from quarry.llm.shingles import mixed
 
 MOST_WORDS = 5
@@ -45,7 +44,8 @@ BITMAP_BITS = 24
 #: Bytes of text that are counted at once.
 BLOCK_BYTES = 1 << 20
 BREAK = b"\xff"  # stands in no UTF-8 text
-_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 10)
+_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + BREAK * 10)
+_BASE = 0x9E3779B97F4A7C15
 COUNTED = "lang string, phrase string, a long, every long, any long"
 
 
@@ -58,21 +58,59 @@ def _stretches(text: bytes) -> Iterator[bytes]:
     yield text[at:]
 
 
+@lru_cache(maxsize=2)
+def _powers(base: int) -> np.ndarray:
+    return np.multiply.accumulate(np.full(BLOCK_BYTES, base, np.uint64))
+
+
+def _located_words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word between spaces starts and ends, and a 64-bit number for it.
+
+    The number is the word's polynomial in powers of an odd base: a difference of two running
+    sums over the text, divided by the power at which the word starts. Only the sums at the
+    edges of words are kept, so a word of any length takes a block's memory.
+    """
+    values = mixed(np.arange(1, 257, dtype=np.uint64))
+    powers, inverse = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
+    places, sums, divisors = [], [], []
+    total, factor, divisor = np.zeros(1, np.uint64), np.ones(1, np.uint64), np.ones(1, np.uint64)
+    inside = False
+    for at in range(0, len(text), BLOCK_BYTES):
+        part = np.frombuffer(text, np.uint8, min(BLOCK_BYTES, len(text) - at), at)
+        filled = part != 32
+        edges = np.flatnonzero(np.diff(filled, prepend=inside))
+        running = np.cumsum(values[part] * powers[: len(part)])
+        places.append(edges + at)
+        sums.append(total + factor * np.where(edges > 0, running[edges - 1], np.uint64(0)))
+        divisors.append(divisor * inverse[edges])
+        total, inside = total + factor * running[-1], filled[-1]
+        factor, divisor = factor * powers[-1], divisor * inverse[-1]
+    if inside:
+        places.append(np.array([len(text)]))
+        sums.append(total)
+        divisors.append(divisor)
+    place, edge, by = map(np.concatenate, (places, sums, divisors))
+    return place[::2], place[1::2], mixed((edge[1::2] - edge[::2]) * by[::2])
+
+
 def _longer(numbers: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Numbers of phrases that are one word longer."""
     return mixed(numbers + words)
 
 
-def _phrase_number(phrase: bytes) -> int:
-    number = np.zeros(1, np.uint64)
-    for word in phrase.split(b" "):
-        number = _longer(number, np.array([xxh3_64_intdigest(word)], np.uint64))
-    return int(number[0]) >> (64 - BITMAP_BITS)
-
-
 @F.arrow_udf(T.LongType())
 def _places(phrases: pa.Array) -> pa.Array:
-    return pa.array([_phrase_number(p.as_py()) for p in phrases], pa.int64())
+    """The bit of a bitmap that stands for each phrase."""
+    if not len(phrases):
+        return pa.array([], pa.int64())
+    numbers = _located_words(b" \xff ".join(phrases.to_pylist()) + b" \xff")[2]
+    ends = np.flatnonzero(numbers == _located_words(BREAK)[2])
+    words = np.diff(ends, prepend=-1) - 1
+    out = np.zeros(len(ends), np.uint64)
+    for i in range(words.max()):
+        more = np.flatnonzero(words > i)
+        out[more] = _longer(out[more], numbers[(ends - words + i)[more]])
+    return pa.array((out >> np.uint64(64 - BITMAP_BITS)).view(np.int64))
 
 
 def _bitmap(phrases: DataFrame) -> bytes:
@@ -104,20 +142,19 @@ def _counted(
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers_of = WordNumbers()
-        stop = np.uint64(numbers_of[BREAK])
+        stop = _located_words(BREAK)[2]
         growing, lasting, asking = (None if m is None else np.frombuffer(m, np.uint8) for m in (grown, last, asked))
 
         def block(lang: str, held: list[bytes]) -> Iterator[pa.RecordBatch]:
-            words = (b" \xff " + b" \xff ".join(held) + b" \xff ").split()
-            numbers = np.fromiter(map(numbers_of.__getitem__, words), np.uint64, len(words))
+            text = b"\xff " + b" \xff ".join(held) + b" \xff"
+            starts, ends_at, numbers = _located_words(text)
             real = numbers != stop
             around = np.where(real, numbers & np.uint64(0xFFFFFFFF) | np.uint64(1), np.uint64(0))
             ends = real if lasting is None else real & _holds(lasting, _longer(np.zeros(1, np.uint64), numbers))
-            phrase = np.zeros(len(words), np.uint64)
-            whole = np.ones(len(words), bool)
+            phrase = np.zeros(len(numbers), np.uint64)
+            whole = np.ones(len(numbers), bool)
             for width in range(1, max(widths) + 1):
-                n = len(words) - width + 1
+                n = len(numbers) - width + 1
                 if n < 1:
                     return
                 before = phrase[:n]
@@ -134,11 +171,14 @@ def _counted(
                 found = phrase[at]
                 first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
                 sides = around[at - 1] << np.uint64(32) | around[at + width]
-                places = at[first].tolist()
+                spans = zip(starts[at[first]].tolist(), ends_at[at[first] + width - 1].tolist(), strict=True)
+                found = [text[i:j] for i, j in spans]
+                if width > 1:
+                    found = [b" ".join(p.split()) if b"  " in p else p for p in found]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([lang] * len(first), pa.string()),
-                        pa.array([b" ".join(words[i : i + width]) for i in places], pa.binary()).view(pa.string()),
+                        pa.array(found, pa.binary()).view(pa.string()),
                         pa.array(np.diff(np.append(first, len(at)))),
                         pa.array(np.bitwise_and.reduceat(sides, first).view(np.int64)),
                         pa.array(np.bitwise_or.reduceat(sides, first).view(np.int64)),
@@ -206,8 +246,11 @@ def set_phrases(
     texts = documents.where(F.col(text).isNotNull()).select(
         F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("binary").alias("text")
     )
-    # Only what occurs often enough is kept, but n counts all words.
-    counted = saved(_counted(texts, {1}), "word-counts")
+    # Only what occurs often enough is kept, but n counts all words: rare ones become one row.
+    frequent = F.when(F.col("a") >= least, F.col("phrase")).alias("phrase")
+    counted = _counted(texts, {1}).groupBy("lang", frequent)
+    counted = counted.agg(F.sum("a").alias("a"), F.bit_and("every").alias("every"), F.bit_or("any").alias("any"))
+    counted = saved(counted, "word-counts")
     sizes = saved(counted.groupBy("lang").agg(F.sum("a").alias("n")), "language-sizes")
 
     def often(counts: DataFrame) -> DataFrame:
@@ -218,7 +261,7 @@ def set_phrases(
         words = _words("phrase")
         return counts.where(F.col("a") >= least).select("lang", "phrase", "a", words.alias("words"), ((words == MOST_WORDS) | ~(before | after)).alias("kept"))
 
-    known = saved(often(counted), "phrases").withColumn("grown", F.lit(False))
+    known = saved(often(counted.where(F.col("phrase").isNotNull())), "phrases").withColumn("grown", F.lit(False))
     last = _bitmap(known)
     pending = known.where("words > 1").select("lang", "phrase", "a", "words")
     best = _scored(pending, known, sizes)

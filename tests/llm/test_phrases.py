@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from quarry.llm import phrases
 from quarry.llm.phrases import set_phrases
 
 
@@ -61,5 +62,18 @@ def test_phrases_equal_plain_ones_however_they_are_grown(spark, top, wave):
     assert got == plain_phrases(rows, 20, top)
 
 
+def test_equal_words_have_equal_numbers_wherever_blocks_end(monkeypatch):
+    text = b"  ab abc  ab " + b"x" * 40 + b" b abc " + b"x" * 40 + b" ab"
+    plain = phrases._located_words(text)
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 7)
+    phrases._powers.cache_clear()
+    starts, ends, numbers = phrases._located_words(text)
+    phrases._powers.cache_clear()
+    words = [text[i:j] for i, j in zip(starts, ends, strict=True)]
+    assert words == text.split()
+    assert len(set(numbers.tolist())) == len(set(words)) == len(set(zip(words, numbers.tolist(), strict=True)))
+    assert numbers.tolist() == plain[2].tolist()
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert set_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
