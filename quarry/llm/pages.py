@@ -5,15 +5,16 @@ one before and after it: their text lines are aligned by a longest common subseq
 lines that both have belong to the site's frame and are deleted. Copies of a page count as
 one page, whose result they all get. Elements that markup names as
 something else than main text (menus, adverts, forms, comments and the like) are left out
-beforehand. Lines inside ``<article>`` or ``<main>`` are never deleted for being shared,
-since articles may quote each other; where a page has such an element, only its lines are
-kept.
+beforehand. Where a page has an ``<article>`` or ``<main>`` with text, only lines inside it are kept.
+Lines inside ``<article>`` are never deleted for being shared, since articles may quote each
+other; ``<main>`` often holds notices and links of the site, too, so its other lines are compared.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -25,9 +26,14 @@ from pyspark.sql import types as T
 from quarry.llm.bpe import each_list
 from quarry.llm.ordering import numbered, saved
 
+#: A comment, a declaration or a tag. One that is not closed reaches to the end of the page, and
+#: nothing is tried twice, so time grows with the page's length only. Quotes count after "=" alone.
 TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s>/]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)|"""
+    r"""<(/?)([a-zA-Z][^\s>/]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)""",
+    re.DOTALL,
 )
+ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?+""")
 #: Elements whose content is not markup.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "noframes"}
 #: Elements that stand for something else than main text.
@@ -39,34 +45,94 @@ INLINE = {
     "time", "tt", "u", "var", "wbr",
 }
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Words in class, id or role attributes that name such parts, too.
 FRAME_NAMES = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z0-9])(?:ads?|adverts?|advertisements?|adsense|banners?|"""
+    r"""(?<![a-z0-9])(?:ads?|adverts?|advertisements?|adsense|banners?|"""
     r"""breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|header|menu|modal|nav|navbar|"""
     r"""navigation|newsletter|notices?|pagination|popup|promo|related|replies|respond|search|share|sharing|"""
     r"""sidebar|signup|skip|social|sponsored|sponsor|subscribe|toolbar|widget)(?![a-z0-9])""",
     re.IGNORECASE,
 )
+#: Start tags that end an open paragraph whose end tag was left out.
+ENDS_PARAGRAPH = HEADINGS | {
+    "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt",
+    "fieldset", "figcaption", "figure", "footer", "form", "header", "hgroup", "hr", "li", "main", "menu", "nav", "ol",
+    "p", "pre", "search", "section", "summary", "table", "ul",
+}
+_LISTS, _ROWS = ("ul", "ol", "menu", "dir"), ("thead", "tbody", "tfoot")
+#: Start tags that end other open elements, and the elements beyond which they don't.
+ENDS = {
+    "li": (("li",), _LISTS), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+    "td": (("td", "th"), ("table",)), "th": (("td", "th"), ("table",)), "tr": (("tr",), ("table",)),
+    **dict.fromkeys(_ROWS, (_ROWS, ("table",))),
+    "option": (("option",), ("select",)), "optgroup": (("option", "optgroup"), ("select",)),
+}
+#: An end tag inside one of these does not end an element around it.
+CLOSED_OFF = ("article", "main", "table")
+
+
+class OpenElements:
+    """The elements that are open at a place in a page, with left-out end tags filled in."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.places: dict[str, list[int]] = defaultdict(list)
+
+    def last(self, names: Sequence[str]) -> int:
+        """The depth of the innermost open element of these names, or -1."""
+        return max(self.places[n][-1] if self.places[n] else -1 for n in names)
+
+    def cut(self, depth: int) -> None:
+        while len(self.names) > depth:
+            self.places[self.names.pop()].pop()
+
+    def before(self, name: str) -> None:
+        """End what a start tag of this name ends."""
+        if name in ENDS_PARAGRAPH and (p := self.last(("p",))) > self.last(CLOSED_OFF):
+            self.cut(p)
+        if name in ENDS:
+            ended, within = ENDS[name]
+            if (at := self.last(ended)) > self.last(within):
+                self.cut(at)
+
+    def start(self, name: str) -> None:
+        self.places[name].append(len(self.names))
+        self.names.append(name)
 
+    def end(self, name: str) -> None:
+        at = self.last((name,))
+        if at >= 0 and (name in CLOSED_OFF or name in ("body", "html") or at > self.last(CLOSED_OFF)):
+            self.cut(at)
 
-def page_lines(page: str) -> Iterator[tuple[bool, str]]:
-    """The page's text lines (one for each block), each with whether it is main text by markup.
+
+def _named_as_frame(attributes: str) -> bool:
+    return bool(FRAME_NAMES.search(attributes)) and any(
+        a[1].lower() in ("class", "id", "role") and FRAME_NAMES.search(a[2] or a[3] or a[4] or "")
+        for a in ATTRIBUTE.finditer(attributes)
+    )
+
+
+def page_lines(page: str) -> Iterator[tuple[int, str]]:
+    """The page's text lines (one for each block), each with 2 inside ``<article>``, 1 elsewhere
+    inside ``<main>``, and 0 outside both.
 
     Character references are decoded and white space is turned into single spaces.
     """
     block: list[str] = []
-    at, main, frame, depth = 0, 0, "", 0
+    opened = OpenElements()
+    at, frame = 0, -1  # the depth of the element that is left out, or -1
+
+    def main() -> int:
+        return 2 if opened.places["article"] else 1 if opened.places["main"] else 0
 
     def line() -> str:
         text = " ".join("".join(block).split())
         block.clear()
         return text
 
-    tags = TAG.finditer(page)
-    for tag in tags:
-        if tag.start() < at:
-            continue
-        if not frame:
+    while tag := TAG.search(page, at):
+        if frame < 0:
             block.append(html.unescape(page[at : tag.start()]))
         at = tag.end()
         if tag[2] is None:
@@ -74,30 +140,36 @@ def page_lines(page: str) -> Iterator[tuple[bool, str]]:
         name, closes = tag[2].lower(), bool(tag[1])
         if name in RAW:
             if not closes and not tag[3].endswith("/"):
-                end = re.compile(rf"</{re.escape(name)}[^>]*>", re.IGNORECASE).search(page, at)
+                end = re.compile(rf"</{re.escape(name)}(?![^\s/>])[^>]*+(?:>|\Z)", re.IGNORECASE).search(page, at)
                 at = end.end() if end else len(page)
             continue
-        if frame:
-            if name == frame:
-                depth += -1 if closes else 1
-                frame = frame if depth else ""
+        if frame < 0:
+            if name not in INLINE:
+                if text := line():
+                    yield main(), text
+            elif name == "br":
+                block.append("\n")
+            elif name in ("td", "th"):
+                block.append(" ")
+        if closes:
+            opened.end(name)
+        else:
+            opened.before(name)
+        if len(opened.names) <= frame:
+            frame = -1
+        if closes or name in EMPTY:
             continue
-        if name not in INLINE:
-            if text := line():
-                yield main > 0, text
-        elif name == "br":
-            block.append("\n")
-        elif name in ("td", "th"):
-            block.append(" ")
-        if name in MAIN:
-            main = max(0, main + (-1 if closes else 1))
-        elif not closes and name not in EMPTY and name not in ("html", "body"):
-            if name in FRAME or name == "header" and not main or FRAME_NAMES.search(tag[3]):
-                frame, depth = name, 1
-    if not frame:
+        inline = name in INLINE and name not in ("td", "th")
+        if frame < 0 and name not in MAIN and name not in ("html", "body"):
+            nameable = name not in HEADINGS and not inline or not main()
+            if name in FRAME or name == "header" and not main() or nameable and _named_as_frame(tag[3]):
+                frame = len(opened.names)
+        if frame >= 0 or not inline:
+            opened.start(name)
+    if frame < 0:
         block.append(html.unescape(page[at:]))
     if text := line():
-        yield main > 0, text
+        yield main(), text
 
 
 def _prefix_lengths(a: Sequence[int], b: Sequence[int]) -> np.ndarray:
@@ -116,10 +188,11 @@ def _prefix_lengths(a: Sequence[int], b: Sequence[int]) -> np.ndarray:
 
 def common_lines(a: Sequence[int], b: Sequence[int], start: int = 0) -> list[int]:
     """Places in ``a`` of a longest common subsequence with ``b``, in memory linear in both."""
-    out = []
-    while a and b and a[0] == b[0]:
-        out.append(start)
-        a, b, start = a[1:], b[1:], start + 1
+    same, most = 0, min(len(a), len(b))
+    while same < most and a[same] == b[same]:
+        same += 1
+    out = list(range(start, start + same))
+    a, b, start = a[same:], b[same:], start + same
     if not a or not b:
         return out
     if len(a) == 1:
@@ -132,18 +205,18 @@ def common_lines(a: Sequence[int], b: Sequence[int], start: int = 0) -> list[int
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def _outline(pages: pa.Array) -> pa.Array:
-    """A number for each line of a page; the lowest bit says whether it is main text."""
+    """A number for each line of a page; the lowest bit says whether it is in an article."""
     from xxhash import xxh3_64_intdigest as number
 
     return pa.array(
-        [[(number(t) >> 1 & ~1) | m for m, t in page_lines(p)] if p else [] for p in pages.to_pylist()],
+        [[(number(t) >> 1 & ~1) | (m > 1) for m, t in page_lines(p)] if p else [] for p in pages.to_pylist()],
         pa.list_(pa.int64()),
     )
 
 
 @F.arrow_udf(T.ArrayType(T.IntegerType()))
 def _frame_lines(own: pa.Array, other: pa.Array) -> pa.Array:
-    """Places of the lines outside main text that both pages have in the same order."""
+    """Places of the lines outside articles that both pages have in the same order."""
     out = []
     for a, b in zip(each_list(own), each_list(other), strict=True):
         shared = common_lines(a.tolist(), b.tolist()) if len(b) else []
@@ -156,11 +229,8 @@ def _text_without(pages: pa.Array, deleted: pa.Array) -> pa.Array:
     out = []
     for page, gone in zip(pages.to_pylist(), deleted.to_pylist(), strict=True):
         lines = list(page_lines(page)) if page else []
-        if any(m for m, _ in lines):
-            kept = [t for m, t in lines if m]
-        else:
-            gone = set(gone or ())
-            kept = [t for i, (_, t) in enumerate(lines) if i not in gone]
+        gone, marked = set(gone or ()), any(m for m, _ in lines)
+        kept = [t for i, (m, t) in enumerate(lines) if i not in gone and (m or not marked)]
         out.append("\n\n".join(kept))
     return pa.array(out, pa.string())
 
@@ -175,11 +245,12 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
     """``pages`` with the main text of the whole page in column ``text``; ``page`` goes.
 
     Blocks are joined by an empty line. A null or empty page has an empty text, and a page
-    with a null URL is compared with other such pages. ``key`` must tell the rows apart.
+    with a null URL is compared with other such pages. Repeated rows all stay, with equal texts.
     A column ``text`` is replaced; all others stay. A busy host is spread over many tasks.
     """
+    same_page = F.xxhash64(F.col(url), F.col(page))
     outlines = pages.select(
-        F.col(key).alias("_key"), _part(F.col(url), 1).alias("_host"), _part(F.col(url), 2).alias("_path"),
+        F.col(key).alias("_key"), same_page.alias("_page"), _part(F.col(url), 1).alias("_host"), _part(F.col(url), 2).alias("_path"),
         _outline(F.col(page)).alias("_lines"),
     )
     outlines = saved(outlines.where(F.size("_lines") > 0).withColumn("_same", F.xxhash64("_lines")), "page-outlines")
@@ -198,6 +269,9 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
         .groupBy("_host", "_same")
         .agg(F.flatten(F.collect_list("_gone")).alias("_gone"))
     )
-    frame = saved(outlines.select("_key", "_host", "_same").join(frame, ["_host", "_same"]).select("_key", "_gone"), "page-frames")
+    # Repeated rows have one frame.
+    frame = outlines.select("_key", "_page", "_host", "_same").distinct().join(frame, ["_host", "_same"])
+    frame = saved(frame.select("_key", "_page", "_gone"), "page-frames")
     text = _text_without(F.col(page), F.col("_gone"))
-    return pages.join(frame, F.col(key) == F.col("_key"), "left").withColumn("text", text).drop("_key", "_gone", page)
+    own = F.col(key).eqNullSafe(F.col("_key")) & (same_page == F.col("_page"))
+    return pages.join(frame, own, "left").withColumn("text", text).drop("_key", "_page", "_gone", page)
