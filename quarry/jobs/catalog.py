@@ -135,3 +135,4 @@ top_viral_videos = _simple(catalog.top_viral_videos)
 approx_distinct_uploaders_by_category = _simple(catalog.approx_distinct_uploaders_by_category)
 approx_median_views_by_category = _simple(catalog.approx_median_views_by_category)
 related_video_rank = _simple(catalog.related_video_rank)
+clicks_from_top_videos = _simple(catalog.clicks_from_top_videos)

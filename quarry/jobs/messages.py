@@ -32,3 +32,8 @@ batch_token_counts = _simple(messages.batch_token_counts)
 smoothed_counts_batch = _simple(messages.smoothed_counts_batch)
 running_mean_by_key = _simple(messages.running_mean_by_key)
 halving_mean_by_key = _simple(messages.halving_mean_by_key)
+
+
+def missing_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records that the export lacks, of all topics, as ranges of offsets."""
+    return messages.missing_offset_ranges(read_topic(spark, table_path(tables_dir, TABLE)))

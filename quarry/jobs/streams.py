@@ -30,6 +30,7 @@ from quarry.streaming.totals import (
     BurstAlertsSink,
     HalvingMeanSink,
     LiveSmoothedCountsSink,
+    MinuteSummarySink,
     RunningMeanSink,
     SmoothedCountsSink,
     TokenTotalsSink,
@@ -97,6 +98,13 @@ def stream_burst_alerts(
     return _caught_up(spark, tables_dir, BurstAlertsSink, "stream_burst_alerts", root, stream)
 
 
+def stream_minute_summary(
+    spark: SparkSession, tables_dir: str, root: str | None = None, stream: DataFrame | None = None, view: str | None = None
+) -> DataFrame:
+    """Minute-by-minute history of each key's pair values, for live charts."""
+    return _caught_up(spark, tables_dir, MinuteSummarySink, "stream_minute_summary", root, stream, view=view)
+
+
 def live_stream_smoothed_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The smoothing job with 2-second processing-time micro-batches as its batches."""
     out = root or run_folder(spark, "live_stream_smoothed_counts")

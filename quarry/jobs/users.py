@@ -19,10 +19,10 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines_table(spark, tables_dir, TABLE)
 
 
-def board_table(spark: SparkSession, tables_dir: str, root: str) -> KeyedTable:
+def board_table(spark: SparkSession, tables_dir: str, root: str, view: str | None = None) -> KeyedTable:
     """The board as a keyed table at ``root``, created from the current board rows
-    in ``tables_dir`` when it does not exist yet."""
-    table = KeyedTable(spark, root, users.BOARD_SCHEMA, "reputation")
+    in ``tables_dir`` when it does not exist yet; with ``view``, SQL reads it under that name."""
+    table = KeyedTable(spark, root, users.BOARD_SCHEMA, "reputation", view=view)
     table.create_if_missing(spark.read.schema(users.BOARD_SCHEMA).parquet(table_path(tables_dir, BOARD)))
     return table
 
@@ -47,18 +47,22 @@ def run_top_ten(spark: SparkSession, lines: DataFrame, board: KeyedTable, out: s
     return top, new_board
 
 
-def top_users_by_reputation(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def top_users_by_reputation(
+    spark: SparkSession, tables_dir: str, root: str | None = None, view: str | None = None
+) -> DataFrame:
     """Ten highest distinct reputations, one user each, also upserted into the board."""
     out = root or run_folder(spark, "top_ten")
-    board = board_table(spark, tables_dir, f"{out}/board")
+    board = board_table(spark, tables_dir, f"{out}/board", view)
     top, _ = run_top_ten(spark, _lines(spark, tables_dir), board, out)
     return top.orderBy(top.reputation.desc())
 
 
-def upsert_rep_board(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def upsert_rep_board(
+    spark: SparkSession, tables_dir: str, root: str | None = None, view: str | None = None
+) -> DataFrame:
     """State of the board after the top-ten job upserts its rows."""
     out = root or run_folder(spark, "rep_board")
-    board = board_table(spark, tables_dir, f"{out}/board")
+    board = board_table(spark, tables_dir, f"{out}/board", view)
     _, new_board = run_top_ten(spark, _lines(spark, tables_dir), board, out)
     return new_board
 
@@ -77,5 +81,6 @@ rejected_user_rows = _simple(users.rejected_user_rows)
 one_user_per_reputation = _simple(users.one_user_per_reputation)
 top_users_all_rows = _simple(users.top_users_all_rows)
 reputation_histogram = _simple(users.reputation_histogram)
+reputation_percentiles = _simple(users.reputation_percentiles)
 user_attributes = _simple(users.user_attributes)
 signup_cohorts = _simple(users.signup_cohorts)

@@ -8,6 +8,7 @@ from quarry.jobs.common import table_path
 from quarry.plans import words
 from quarry.session import run_folder
 from quarry.sinks.text import read_kv_folder, write_kv_text
+from quarry.sinks.versions import write_version
 from quarry.sources.lines import read_text_files
 
 TABLE = "text_lines"
@@ -61,3 +62,16 @@ def file_keywords(spark: SparkSession, tables_dir: str, text_folder: str | None
     """The ten words that set each corpus file apart; with ``text_folder``, of the plain text
     files in it."""
     return words.file_keywords(corpus(spark, tables_dir) if text_folder is None else read_text_files(spark, text_folder))
+
+
+def word_collocations(
+    spark: SparkSession, tables_dir: str, root: str | None = None, text_folder: str | None = None
+) -> DataFrame:
+    """The hundred word pairs that stand side by side far more often than chance explains; with
+    ``text_folder``, those of the plain text files in it.
+
+    Pairs are counted once, into a table under ``root`` that totals and scores are taken from.
+    """
+    lines = corpus(spark, tables_dir) if text_folder is None else read_text_files(spark, text_folder)
+    out = root or run_folder(spark, "word_collocations")
+    return words.word_collocations(write_version(words.word_pairs(lines), f"{out}/pairs"))

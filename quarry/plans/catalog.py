@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import count_by_key, mean_by_key
 from quarry.operators.link_rank import link_rank
+from quarry.operators.link_steps import link_steps
 from quarry.operators.ranking import top_k
 from quarry.sources.catalog import (
     complete_rows,
@@ -258,8 +259,8 @@ def top_viral_videos(lines: DataFrame, k: int = 10) -> DataFrame:
     return top_k(per_video, "view_rate", "video_id", k)
 
 
-def related_video_rank(lines: DataFrame) -> DataFrame:
-    """``video_id, links_in, rank`` of every video, ranked by the related-video links to it.
+def video_links(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The videos (``id``) and the links between them (``source, target``).
 
     A video links once to each other video of the catalog that any of its lines names.
     """
@@ -267,4 +268,22 @@ def related_video_rank(lines: DataFrame) -> DataFrame:
     videos = named.select(F.col("video_id").alias("id")).distinct()
     pairs = named.select(F.col("video_id").alias("source"), F.explode("related").alias("target"))
     links = pairs.where("source <> target").distinct().join(videos.withColumnRenamed("id", "target"), "target", "left_semi")
-    return link_rank(videos, links).withColumnRenamed("id", "video_id")
+    return videos, links
+
+
+def related_video_rank(lines: DataFrame) -> DataFrame:
+    """``video_id, links_in, rank`` of every video, ranked by the related-video links to it."""
+    return link_rank(*video_links(lines)).withColumnRenamed("id", "video_id")
+
+
+def clicks_from_top_videos(lines: DataFrame, k: int = 10) -> DataFrame:
+    """``video_id, clicks``: how many related-video links lead to each video from the nearest of
+    the k most viewed ones.
+
+    Lines whose numbers can't be read count as 0 views here, so that every video can be ranked.
+    """
+    read = with_guarded_metrics(complete_rows(video_fields(lines)))
+    views = F.when(F.col("numbers_ok"), F.col("views_d")).otherwise(0.0)
+    per_video = read.groupBy(F.col("video_id").alias("id")).agg(F.max(views).alias("views"))
+    videos, links = video_links(lines)
+    return link_steps(videos, links, top_k(per_video, "views", "id", k)).toDF("video_id", "clicks")

@@ -135,3 +135,63 @@ def bursts(counts: DataFrame, parts: DataFrame) -> DataFrame:
     summed = place.withColumns({"summed": weighted, "oldest": F.first("n").over(before).cast("double")}).join(starts, ["slice", "word"])
     expected = (F.coalesce("start", "oldest") + F.col("summed")) * F.pow(F.lit(2.0), -F.col("place"))
     return summed.select("batch_id", "word", "n", expected.alias("expected")).where("n > 3 * expected + 0.000001")
+
+
+def minute_parts(pairs: DataFrame, *keys: str) -> DataFrame:
+    """What :func:`arrived_pairs` amount to per minute and key, in parts that can be joined."""
+    place = F.struct(*ARRIVAL, "v")
+    return pairs.groupBy(*keys, F.date_trunc("minute", "ts").alias("minute"), "key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("v").cast("bigint")).alias("total"),
+        F.min("v").alias("min_v"),
+        F.max("v").alias("max_v"),
+        F.min(place).alias("first"),
+        F.max(place).alias("last"),
+    )
+
+
+def join_minute_parts(parts: DataFrame, *keys: str) -> DataFrame:
+    """One part for each minute and key of several."""
+    return parts.groupBy(*keys, "minute", "key").agg(
+        F.sum("n").alias("n"),
+        F.sum("total").alias("total"),
+        F.min("min_v").alias("min_v"),
+        F.max("max_v").alias("max_v"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    )
+
+
+def minute_rows(parts: DataFrame) -> DataFrame:
+    """``minute, key, n, first_v, last_v, min_v, max_v, mean`` of whole minutes."""
+    return parts.select(
+        "minute", "key", "n", F.col("first.v").alias("first_v"), F.col("last.v").alias("last_v"), "min_v", "max_v",
+        (F.col("total") / F.col("n")).alias("mean"),
+    )
+
+
+def missing_offset_ranges(records: DataFrame, block_bits: int = 20) -> DataFrame:
+    """Runs of offsets that no record has, between two that one has, per topic and partition.
+
+    Columns: topic, partition, first_offset, last_offset, missing, before_ts, after_ts (the times
+    of the records on either side). Repeated deliveries change nothing.
+
+    Offsets are compared within blocks of ``2 ** block_bits``, so a partition that holds most
+    records is spread over many tasks. Only the records beside a gap and at the ends of the
+    blocks go on to be compared across blocks.
+    """
+    source = ["topic", "partition"]
+    place = F.struct("offset", "ts")
+    inside = Window.partitionBy(*source, "block").orderBy("offset")
+    rows = records.select(*source, "offset", "ts", F.shiftright("offset", block_bits).alias("block"))
+    rows = rows.withColumns({"before": F.lag(place).over(inside), "after": F.lead("offset").over(inside)})
+    gap = F.col("offset") > F.col("before.offset") + 1
+    rows = rows.where(F.col("before").isNull() | F.col("after").isNull() | gap)
+    # Of repeated records at the start of a block, the one without a record before it comes first.
+    across = Window.partitionBy(*source).orderBy("offset", F.col("before").isNotNull())
+    rows = rows.withColumn("before", F.coalesce("before", F.lag(place).over(across))).where(gap)
+    first, last = F.col("before.offset") + 1, F.col("offset") - 1
+    return rows.select(
+        *source, first.alias("first_offset"), last.alias("last_offset"), (last - first + 1).alias("missing"),
+        F.col("before.ts").alias("before_ts"), F.col("ts").alias("after_ts"),
+    )

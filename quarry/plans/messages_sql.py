@@ -68,3 +68,21 @@ smoothed AS (
     FROM placed)
 SELECT batch_id, word, n, expected FROM smoothed WHERE n > 3 * expected + 0.000001
 """
+
+MISSING_OFFSET_RANGES_SQL = """
+WITH records AS (SELECT topic, partition, "offset" AS o, min(ts) AS ts FROM topic_records GROUP BY ALL),
+neighbours AS (
+  SELECT topic, partition, o, ts, lag(o) OVER w AS before_o, lag(ts) OVER w AS before_ts
+  FROM records WINDOW w AS (PARTITION BY topic, partition ORDER BY o)
+)
+SELECT topic, partition, before_o + 1 AS first_offset, o - 1 AS last_offset, o - before_o - 1 AS missing,
+  before_ts, ts AS after_ts
+FROM neighbours WHERE o > before_o + 1
+"""
+
+MINUTE_SUMMARY_SQL = _TOKENS + """
+SELECT date_trunc('minute', ts) AS minute, key, count(*) AS n,
+  first(v ORDER BY ts, partition, "offset", pos) AS first_v, last(v ORDER BY ts, partition, "offset", pos) AS last_v,
+  min(v) AS min_v, max(v) AS max_v, avg(CAST(v AS DOUBLE)) AS mean
+FROM pairs GROUP BY 1, 2
+"""

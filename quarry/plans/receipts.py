@@ -13,13 +13,14 @@ partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import int32_or_null
 from quarry.operators.aggregates import sum_by_key
 
 DAY_TOTALS_SCHEMA = "day string, total bigint, checked_by string"
+STORE_MONTHS_SCHEMA = "store string, month string, total bigint, place int, previous bigint, change bigint"
 MONTH_PREFIX = 6
 
 
@@ -84,3 +85,43 @@ def reconcile_day_totals(cells: DataFrame, stored: DataFrame) -> DataFrame:
     return kept.join(sums, "day", "full_outer").select(
         "day", "stored_total", "sales_total", "checked_by", status.alias("status")
     )
+
+
+def checked_store_sales(cells: DataFrame) -> DataFrame:
+    """``row_key, store, month, amount, reason`` for every row (``cells``: row_key, sales, store).
+
+    The day must be a date written as YYYYMMDD here, since months are compared with the one
+    before. Reasons, the first that applies: ``bad_day``, ``missing_amount``, ``bad_amount``,
+    ``missing_store``.
+    """
+    day = F.substring_index("row_key", "#", 1)
+    # Year 0 passes as a date, but there was none.
+    dated = day.rlike("^[0-9]{8}\\z") & (day >= "00010101") & F.try_to_timestamp(day, F.lit("yyyyMMdd")).isNotNull()
+    amount = int32_or_null("sales")
+    reason = (
+        F.when(~F.coalesce(dated, F.lit(False)), F.lit("bad_day"))
+        .when(F.col("sales").isNull(), F.lit("missing_amount"))
+        .when(amount.isNull(), F.lit("bad_amount"))
+        .when(F.col("store").isNull(), F.lit("missing_store"))
+    )
+    return cells.select(
+        "row_key", "store", F.substring(day, 1, MONTH_PREFIX).alias("month"), amount.alias("amount"), reason.alias("reason")
+    )
+
+
+def store_monthly_ranking(cells: DataFrame) -> DataFrame:
+    """``store, month, total, place, previous, change``: each store's sales per month beside those
+    of the other stores and of the month before.
+
+    Stores with equal totals share a place. ``previous`` and ``change`` are null if the store has
+    no sales in the calendar month before.
+    """
+    sales = checked_store_sales(cells).where(F.col("reason").isNull())
+    totals = sum_by_key(sales, ["store", "month"], "amount")
+    months = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 5, 2).cast("int")
+    history = Window.partitionBy("store").orderBy("month")
+    beside = totals.withColumn("_months", months).withColumn("_last", F.lag(F.struct("_months", "total")).over(history))
+    previous = F.when(F.col("_last._months") == F.col("_months") - 1, F.col("_last.total"))
+    place = F.rank().over(Window.partitionBy("month").orderBy(F.desc("total")))
+    ranked = beside.select("store", "month", "total", place.alias("place"), previous.alias("previous"))
+    return ranked.withColumn("change", F.col("total") - F.col("previous"))

@@ -48,3 +48,21 @@ SELECT coalesce(o.day, n.day) AS day, o.total AS stored_total, n.total AS sales_
        WHEN o.total = n.total THEN 'same' ELSE 'changed' END AS status
 FROM day_totals o FULL JOIN sums n ON o.day = n.day
 """
+
+STORE_MONTHLY_RANKING_SQL = r"""
+WITH d AS (
+  SELECT meta.store AS store, split_part(row_key, '#', 1) AS day,
+    CASE WHEN regexp_full_match(cf.sales, '[+-]?[0-9]+') THEN TRY_CAST(cf.sales AS INTEGER) END AS amount
+  FROM receipt_cells
+), totals AS (
+  SELECT store, substr(day, 1, 6) AS month, CAST(sum(amount) AS BIGINT) AS total
+  FROM d
+  WHERE regexp_full_match(day, '[0-9]{8}') AND day >= '00010101' AND try_strptime(day, '%Y%m%d') IS NOT NULL
+    AND amount IS NOT NULL AND store IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT n.store, n.month, n.total, CAST(rank() OVER (PARTITION BY n.month ORDER BY n.total DESC) AS INTEGER) AS place,
+  p.total AS previous, n.total - p.total AS change
+FROM totals n LEFT JOIN totals p
+  ON n.store = p.store AND strptime(n.month, '%Y%m') = strptime(p.month, '%Y%m') + INTERVAL 1 MONTH
+"""

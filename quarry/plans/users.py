@@ -13,7 +13,7 @@ partition, and ``TakeOrderedAndProject``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import int64_or_null
@@ -22,6 +22,8 @@ from quarry.operators.ranking import top_k
 from quarry.sources.xml_rows import parse_rows
 
 BOARD_SIZE = 10
+#: A band holds 2 to this many neighbouring reputations.
+BAND_BITS = 12
 KEY_ATTRIBUTES = ("Id", "Reputation")
 ALL_ATTRIBUTES = (
     "Id",
@@ -90,6 +92,46 @@ def reputation_histogram(lines: DataFrame) -> DataFrame:
     return pairs.groupBy("reputation").agg(F.count(F.lit(1)).alias("users"))
 
 
+def reputation_percentiles(lines: DataFrame) -> DataFrame:
+    """``percent, users, reputation, share`` for the top 1, 2, ... 100 percent of the users.
+
+    A user has the greatest reputation of their rows. ``share`` is the part of all reputation
+    that the first ``users`` users hold; it is null if all reputation together isn't positive.
+
+    Users are counted per reputation, and running sums are taken in bands of neighbouring
+    reputations, then over the bands, so no task sorts all users.
+    """
+    people = parse_user_rows(lines).groupBy("id").agg(F.max("reputation").alias("reputation"))
+    scores = people.groupBy("reputation").agg(F.count(F.lit(1)).alias("n"))
+    held = F.col("reputation").cast("decimal(19,0)") * F.col("n").cast("decimal(18,0)")
+    scores = scores.withColumns({"held": held, "band": F.shiftright("reputation", BAND_BITS)})
+    bands = scores.groupBy("band").agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
+    order = Window.orderBy(F.desc("band"))
+    higher = order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bands = bands.select(
+        "band",
+        F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("n_higher"),
+        F.coalesce(F.sum("held").over(higher), F.lit(0)).alias("held_higher"),
+        F.sum("n").over(whole).alias("n_all"),
+        F.sum("held").over(whole).alias("held_all"),
+    )
+    above = Window.partitionBy("band").orderBy(F.desc("reputation")).rowsBetween(Window.unboundedPreceding, -1)
+    placed = scores.join(bands, "band").withColumns(
+        {
+            "n_above": F.col("n_higher") + F.coalesce(F.sum("n").over(above), F.lit(0)),
+            "held_above": F.col("held_higher") + F.coalesce(F.sum("held").over(above), F.lit(0)),
+        }
+    )
+    # The percentages whose last user has this reputation.
+    first, last = F.expr("100 * n_above div n_all + 1"), F.expr("100 * (n_above + n) div n_all")
+    reached = placed.where(first <= last).withColumn("percent", F.explode(F.sequence(first, last)))
+    reached = reached.withColumn("users", F.expr("(percent * n_all + 99) div 100"))
+    top = F.col("held_above") + (F.col("users") - F.col("n_above")) * F.col("reputation").cast("decimal(19,0)")
+    share = F.when(F.col("held_all") > 0, top.cast("double") / F.col("held_all").cast("double"))
+    return reached.select(F.col("percent").cast("int").alias("percent"), "users", "reputation", share.alias("share"))
+
+
 def board_rows(top: DataFrame) -> DataFrame:
     """Top-ten rows in the board's layout: key ``reputation``, family ``info``."""
     return top.select(

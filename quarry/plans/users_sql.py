@@ -71,3 +71,15 @@ SELECT strftime(created, '%Y-%m') AS month, count(*) AS users,
   count(*) FILTER (accessed >= created + INTERVAL 8760 HOURS) AS active_year
 FROM people GROUP BY 1
 """
+
+REPUTATION_PERCENTILES_SQL = _CHECKED + """
+, people AS (SELECT id, max(reputation) AS reputation FROM valid GROUP BY id)
+, ranked AS (
+  SELECT reputation, row_number() OVER down AS place, count(*) OVER () AS users_all,
+    sum(CAST(reputation AS HUGEINT)) OVER down AS held, sum(CAST(reputation AS HUGEINT)) OVER () AS held_all
+  FROM people WINDOW down AS (ORDER BY reputation DESC, id ROWS UNBOUNDED PRECEDING)
+)
+SELECT CAST(percent AS INTEGER) AS percent, place AS users, reputation,
+  CASE WHEN held_all > 0 THEN CAST(held AS DOUBLE) / CAST(held_all AS DOUBLE) END AS share
+FROM range(1, 101) AS p(percent) JOIN ranked ON place = (percent * users_all + 99) // 100
+"""

@@ -9,7 +9,7 @@ partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import words
@@ -17,6 +17,7 @@ from quarry.operators.ranking import top_k
 
 LEADERBOARD_SIZE = 10
 KEYWORDS = 10
+COLLOCATIONS = 100
 APPROX_TOP = 20
 # Items tracked by the frequent-items sketch; the count error is at most about
 # 3.5 / (this rounded up to a power of two) of the total word count.
@@ -94,3 +95,35 @@ def approx_distinct_words(lines: DataFrame, lg_nom_entries: int = DISTINCT_LG_EN
     return parts.agg(
         F.theta_sketch_estimate(F.theta_union_agg("s", lg_nom_entries)).cast("double").alias("approx_words")
     )
+
+
+def word_pairs(lines: DataFrame, text: str = "value") -> DataFrame:
+    """``first, second, n``: how often two words stand side by side in a line, in this order."""
+    # The explode keeps the split from being repeated for both words.
+    split = lines.select(F.explode(F.array(words(text))).alias("_words"))
+    next_words = F.slice("_words", 2, F.size("_words"))
+    pairs = F.zip_with("_words", next_words, lambda a, b: F.struct(a.alias("first"), b.alias("second")))
+    rows = split.select(F.inline(pairs)).where(F.col("second").isNotNull())
+    return rows.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+
+
+def word_collocations(pairs: DataFrame, k: int = COLLOCATIONS, least: int = 5) -> DataFrame:
+    """The k pairs of :func:`word_pairs` that chance explains worst, by log-likelihood ratio.
+
+    Each pair's occurrences are set against those of its first word with other words, of other
+    words with its second, and of all others. Only pairs that occur ``least`` times or more, and
+    more often than expected, take part. Ties go to the greater words.
+    """
+    firsts = pairs.groupBy("first").agg(F.sum("n").cast("double").alias("_first"))
+    seconds = pairs.groupBy("second").agg(F.sum("n").cast("double").alias("_second"))
+    frequent = pairs.where(F.col("n") >= least).join(firsts, "first").join(seconds, "second")
+    counted = frequent.withColumn("_all", pairs.agg(F.sum("n").cast("double")).scalar())
+    n, a, b, total = map(F.col, ("n", "_first", "_second", "_all"))
+
+    def cell(seen: Column, row: Column, column: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen * total / (row * column))).otherwise(0.0)
+
+    cells = cell(n, a, b) + cell(a - n, a, total - b) + cell(b - n, total - a, b)
+    score = 2 * (cells + cell(total - a - b + n, total - a, total - b))
+    scored = counted.where(n * total > a * b).select("first", "second", "n", score.alias("score"))
+    return scored.orderBy(F.round("score", 3).desc(), F.desc("first"), F.desc("second")).limit(k)

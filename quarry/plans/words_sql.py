@@ -42,3 +42,26 @@ FILE_KEYWORDS_SQL = _WORDS + """
 )
 SELECT path, rank, word, n, score FROM ranked WHERE rank <= 10
 """
+
+WORD_COLLOCATIONS_SQL = r"""
+WITH l AS (
+  SELECT list_filter(regexp_split_to_array(value, '[ \t\n\r\f]+'), lambda x: x <> '') AS ws FROM text_lines
+), occurrences AS (SELECT unnest(ws[:-2]) AS first, unnest(ws[2:]) AS second FROM l WHERE len(ws) > 1)
+, pairs AS (SELECT first, second, count(*) AS o11 FROM occurrences GROUP BY 1, 2)
+, sums AS (
+  SELECT *, sum(o11) OVER (PARTITION BY first) AS r1, sum(o11) OVER (PARTITION BY second) AS c1, sum(o11) OVER () AS total
+  FROM pairs
+), cells AS (
+  SELECT first, second, o11, unnest([
+    {'o': o11, 'e': r1 * c1 / total},
+    {'o': r1 - o11, 'e': r1 * (total - c1) / total},
+    {'o': c1 - o11, 'e': (total - r1) * c1 / total},
+    {'o': total - r1 - c1 + o11, 'e': (total - r1) * (total - c1) / total}
+  ], recursive := true)
+  FROM sums WHERE o11 >= 5 AND o11 > r1 * c1 / total
+), scored AS (
+  SELECT first, second, o11 AS n, 2 * sum(CASE WHEN o > 0 THEN o * ln(o / e) ELSE 0 END) AS score
+  FROM cells GROUP BY ALL
+)
+SELECT first, second, n, score FROM scored ORDER BY round(score, 3) DESC, first DESC, second DESC LIMIT 100
+"""

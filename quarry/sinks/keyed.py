@@ -73,10 +73,5 @@ class KeyedTable:
         return self.read()
 
     def _publish(self) -> None:
-        if self.view is None:
-            return
-        columns = ", ".join(f"`{f.name}`" for f in self.files.schema.fields)
-        folders = sorted(self.files.parts().values())
-        if folders:
-            rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{folder}`" for folder in folders)
-            self.files.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {rows}")
+        if self.view is not None:
+            self.files.publish(self.view)

@@ -73,6 +73,14 @@ class PartTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def publish(self, view: str) -> None:
+        """Make a view in Spark's catalog show the table as of now, for SQL in any session."""
+        columns = ", ".join(f"`{f.name}`" for f in self.schema.fields)
+        folders = sorted(self.parts().values())
+        if folders:
+            rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{folder}`" for folder in folders)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
+
     def replace(self, rows: DataFrame, parts: Collection[int]) -> None:
         """Put ``rows``, which have a column ``part`` besides the table's, in place of ``parts``.
 

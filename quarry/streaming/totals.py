@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import message_tokens
 from quarry.operators.fold import halving_parts, join_halving_parts
-from quarry.plans.messages import ARRIVAL, arrived_pairs, bursts
+from quarry.plans.messages import ARRIVAL, arrived_pairs, bursts, join_minute_parts, minute_parts, minute_rows
 from quarry.sinks.parts import PartTable
 from quarry.sources.topic import batch_of, slice_of
 from quarry.streaming.sliced import SlicedSink
@@ -176,3 +176,38 @@ class BurstAlertsSink(SmoothedCountsSink):
 
     def serving(self) -> DataFrame:
         return self.alert_table.read()
+
+
+class MinuteSummarySink(MessageSink):
+    """First, last, least, greatest and mean pair value of each key in each minute
+    (``minute, key, n, first_v, last_v, min_v, max_v, mean``).
+
+    Minutes lie within slices, so a micro-batch writes the minutes of its own slices anew and
+    leaves the rest of the table as it is.
+    """
+
+    _PLACE = "struct<ts: timestamp, partition: int, offset: bigint, pos: int, v: int>"
+    entry_schema = summary_schema = (
+        f"minute timestamp, key string, n bigint, total bigint, min_v int, max_v int, first {_PLACE}, last {_PLACE}"
+    )
+    table_schema = (
+        "minute timestamp, key string, n bigint, first_v int, last_v int, min_v int, max_v int, mean double"
+    )
+    key = "key"
+
+    def __init__(self, spark: SparkSession, root: str, view: str | None = None):
+        super().__init__(spark, root)
+        self.table = PartTable(spark, f"{root}/table", self.table_schema)
+        self.view = view
+
+    def entries(self, records: DataFrame, micro_batch: int) -> DataFrame:
+        return minute_parts(arrived_pairs(records).withColumn("slice", self.slice_column(micro_batch)), "slice")
+
+    def summarise(self, entries: DataFrame) -> DataFrame:
+        return join_minute_parts(entries, "slice")
+
+    def serve(self, new: DataFrame, slices: list[int]) -> None:
+        rows = minute_rows(self.summary_table.read(slices))
+        self.table.replace(rows.withColumn("part", slice_of(batch_of("minute"))), slices)
+        if self.view is not None:
+            self.table.publish(self.view)
