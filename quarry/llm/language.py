@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PLACES = 1 << 14
+#: Characters of a text that are counted at once.
+BLOCK = 1 << 20
 #: Labelled texts of a language that a model is fitted on, on average.
 SAMPLE_PER_LANGUAGE = 400
 CENTROIDS = 3
@@ -37,17 +39,19 @@ def _letters() -> np.ndarray:
 def term_counts(text: str) -> np.ndarray | None:
     """Hashed n-gram counts of a whole text; None if it has no letter."""
     counts = np.zeros(PLACES, np.float32)
-    # Long texts go in blocks; the few n-grams across their borders are not counted.
-    for at in range(0, len(text), 1 << 20):
-        points = np.frombuffer(text[at : at + (1 << 20)].encode("utf-32-le", "surrogatepass"), np.uint32)
-        letters = np.concatenate([[32], _letters()[points], [32]]).astype(np.uint32)
+    # Long texts go in blocks. The last two letters of a block start the next one, so that the
+    # n-grams across the border are counted too, and once.
+    carried = np.array([32], np.uint32)
+    for at in range(0, len(text), BLOCK):
+        points = np.frombuffer(text[at : at + BLOCK].encode("utf-32-le", "surrogatepass"), np.uint32)
+        end = [32] if at + BLOCK >= len(text) else []
+        letters = np.concatenate([carried, _letters()[points], end]).astype(np.uint32)
         letters = letters[np.concatenate([[True], (letters[1:] != 32) | (letters[:-1] != 32)])]
-        if len(letters) < 3:
-            continue
         two = letters[:-1] * np.uint32(0x9E3779B1) + letters[1:] * np.uint32(0x85EBCA77)
         three = two[:-1] * np.uint32(0xC2B2AE3D) + letters[2:] * np.uint32(0x27D4EB2F)
-        for terms in (two, three):
+        for terms in (two[len(carried) - 1 :], three):
             counts += np.bincount((terms ^ terms >> np.uint32(15)) * np.uint32(0x2C1B3C6D) >> np.uint32(18), minlength=PLACES)
+        carried = letters[-2:]
     return counts if counts.any() else None
 
 
