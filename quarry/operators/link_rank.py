@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from quarry.operators.link_table import stored_links
 from quarry.session import run_folder
 
 
-def link_rank(nodes: DataFrame, links: DataFrame, follow: float = 0.85, within: float = 0.0005) -> DataFrame:
+def link_rank(nodes: DataFrame, named: DataFrame, follow: float = 0.85, within: float = 0.0005) -> DataFrame:
     """One row for each node: ``id``, ``links_in`` and ``rank``; ranks sum to 1.
 
-    ``nodes`` has a column ``id``, each once; ``links`` has ``source`` and ``target``, each
-    pair once and both of them nodes. A node shares the part ``follow`` of its rank out over
-    its links, or over all nodes if it has none. All nodes share the rest.
+    ``nodes`` has a column ``id``, each once; ``named`` has ``source`` and ``targets``, the ids
+    that it links to. A node shares the part ``follow`` of its rank out over its links, or over
+    all nodes if it has none. All nodes share the rest.
 
     Ranks are improved in turns, each one join and one sum with partial sums before the
-    shuffle. What a turn changes in all shrinks at least by the factor ``follow``, so the turns
-    end when the last change, carried on at that rate, is within the share ``within`` of
-    every rank. Each turn is written to the shared work folder, where a lost executor can't
-    take it away.
+    shuffle; links stay where they are stored. What a turn changes in all shrinks at least by
+    the factor ``follow``, so the turns end when the last change, carried on at that rate, is
+    within the share ``within`` of every rank. Each turn is written to the shared work folder,
+    where a lost executor can't take it away.
     """
     spark = nodes.sparkSession
     folder = run_folder(spark, "link_rank")
@@ -28,27 +29,28 @@ def link_rank(nodes: DataFrame, links: DataFrame, follow: float = 0.85, within:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    out = links.groupBy("source").agg(F.count("*").alias("links_out"))
-    into = links.groupBy("target").agg(F.count("*").alias("links_in"))
-    degrees = nodes.join(out.withColumnRenamed("source", "id"), "id", "left").join(into.withColumnRenamed("target", "id"), "id", "left")
-    degrees = kept(degrees.na.fill(0, ["links_out", "links_in"]), "nodes")
-    links = kept(links, "links")
-    n, idle = degrees.agg(F.count("*"), F.count_if(F.col("links_out") == 0)).first()
-    ranks = degrees.withColumn("rank", F.lit(1.0 / max(n, 1)))
-    loose = idle / max(n, 1)
-    change, turn = 1.0, 0
-    while n and change * follow / (1 - follow) > within:
-        shares = ranks.where("links_out > 0").select(F.col("id").alias("source"), (F.col("rank") / F.col("links_out")).alias("share"))
-        given = links.join(shares, "source").groupBy(F.col("target").alias("id")).agg(F.sum("share").alias("given"))
-        new = F.lit((1 - follow) / n + follow * loose / n) + follow * F.coalesce("given", F.lit(0.0))
-        improved = ranks.join(given, "id", "left").withColumn("new", new)
-        seen = Observation()
-        improved = improved.observe(
-            seen,
-            F.max(F.abs(F.col("new") - F.col("rank")) / F.col("new")).alias("change"),
-            F.sum(F.when(F.col("links_out") == 0, F.col("new")).otherwise(0.0)).alias("loose"),
-        )
-        turn += 1
-        ranks = kept(improved.select("id", "links_out", "links_in", F.col("new").alias("rank")), f"turn-{turn}")
-        change, loose = seen.get["change"], seen.get["loose"]
-    return ranks.select("id", "links_in", "rank")
+    with stored_links(nodes, named, folder) as (numbered, links):
+        out = links.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("links_out"))
+        into = links.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("links_in"))
+        degrees = numbered.select("node").join(out, "node", "left").join(into, "node", "left")
+        degrees = kept(degrees.na.fill(0, ["links_out", "links_in"]), "degrees")
+        n, idle = degrees.agg(F.count("*"), F.count_if(F.col("links_out") == 0)).first()
+        ranks = degrees.select("node", "links_out", F.lit(1.0 / max(n, 1)).alias("rank"))
+        loose = idle / max(n, 1)
+        change, turn = 1.0, 0
+        while n and change * follow / (1 - follow) > within:
+            shares = ranks.where("links_out > 0").select(F.col("node").alias("source"), (F.col("rank") / F.col("links_out")).alias("share"))
+            given = links.join(shares, "source").groupBy(F.col("target").alias("node")).agg(F.sum("share").alias("given"))
+            new = F.lit((1 - follow) / n + follow * loose / n) + follow * F.coalesce("given", F.lit(0.0))
+            improved = ranks.join(given, "node", "left").withColumn("new", new)
+            seen = Observation()
+            improved = improved.observe(
+                seen,
+                F.max(F.abs(F.col("new") - F.col("rank")) / F.col("new")).alias("change"),
+                F.sum(F.when(F.col("links_out") == 0, F.col("new")).otherwise(0.0)).alias("loose"),
+            )
+            turn += 1
+            ranks = kept(improved.select("node", "links_out", F.col("new").alias("rank")), f"turn-{turn}")
+            change, loose = seen.get["change"], seen.get["loose"]
+        ranked = numbered.join(degrees.select("node", "links_in"), "node").join(ranks.select("node", "rank"), "node")
+        return ranked.select("id", "links_in", "rank")

@@ -260,15 +260,10 @@ def top_viral_videos(lines: DataFrame, k: int = 10) -> DataFrame:
 
 
 def video_links(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The videos (``id``) and the links between them (``source, target``).
-
-    A video links once to each other video of the catalog that any of its lines names.
-    """
-    named = related_videos(lines)
-    videos = named.select(F.col("video_id").alias("id")).distinct()
-    pairs = named.select(F.col("video_id").alias("source"), F.explode("related").alias("target"))
-    links = pairs.where("source <> target").distinct().join(videos.withColumnRenamed("id", "target"), "target", "left_semi")
-    return videos, links
+    """The videos (``id``) and, for each line, its video and the ids that it names
+    (``source, targets``)."""
+    named = related_videos(lines).toDF("source", "targets")
+    return named.select(F.col("source").alias("id")).distinct(), named
 
 
 def related_video_rank(lines: DataFrame) -> DataFrame:
@@ -285,5 +280,5 @@ def clicks_from_top_videos(lines: DataFrame, k: int = 10) -> DataFrame:
     read = with_guarded_metrics(complete_rows(video_fields(lines)))
     views = F.when(F.col("numbers_ok"), F.col("views_d")).otherwise(0.0)
     per_video = read.groupBy(F.col("video_id").alias("id")).agg(F.max(views).alias("views"))
-    videos, links = video_links(lines)
-    return link_steps(videos, links, top_k(per_video, "views", "id", k)).toDF("video_id", "clicks")
+    videos, named = video_links(lines)
+    return link_steps(videos, named, top_k(per_video, "views", "id", k)).toDF("video_id", "clicks")
