@@ -56,7 +56,9 @@ class SlicedTable:
         rows = self.all_attempts(slices)
         # Only folder names are read for this, no columns.
         latest = rows.groupBy("micro_batch").agg(F.max("attempt").alias("attempt"))
-        return rows.join(latest, latest.columns, "left_semi")
+        # One small row per micro-batch goes to all tasks. A shuffle would bring all rows of a
+        # micro-batch, which may be a whole backlog, to one task.
+        return rows.join(F.broadcast(latest), latest.columns, "left_semi")
 
     def append(self, rows: DataFrame, micro_batch: int) -> int:
         """Add ``rows``, which have a column ``slice``; returns the number of this attempt."""
