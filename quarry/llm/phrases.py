@@ -11,7 +11,8 @@ Phrases grow from their beginnings, best first:
 2. The beginnings with the highest bounds are grown by one word in a pass over the texts.
    How many go into one pass is limited, so a pass needs a fixed amount of memory; which
    they are is told to the tasks as a bitmap of hashes. A false hit of the bitmap is sorted
-   out afterwards.
+   out afterwards. Most of the longer phrases are rare, so short hashes of them are counted
+   first, and only those whose hash is frequent are then counted as texts.
 3. This goes on until no beginning has a bound as high as the score that the last of the
    wanted phrases of its language has. Ties are grown too.
 
@@ -41,8 +42,13 @@ WAVE = 1 << 20
 #: and most frequent beginnings are never grown.
 FIRST_SHARE, GROWTH = 1 / 8, 8
 BITMAP_BITS = 24
+#: Beginnings that make up less than this share of all words are grown without counting hashes
+#: first: there are few texts to move then, and a pass is saved.
+FEW = 1 / 32
 #: Bytes of text that are counted at once.
-BLOCK_BYTES = 1 << 20
+COUNTED_BYTES = 1 << 20
+#: Bytes of text that are numbered at once; what that needs fits in a processor's cache.
+BLOCK_BYTES = 1 << 15
 BREAK = b"\xff"  # stands in no UTF-8 text
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + BREAK * 10)
 _BASE = 0x9E3779B97F4A7C15
@@ -50,9 +56,9 @@ COUNTED = "lang string, phrase string, a long, every long, any long"
 
 
 def _stretches(text: bytes) -> Iterator[bytes]:
-    """Parts of a text of about ``BLOCK_BYTES`` that end at a break."""
+    """Parts of a text of about ``COUNTED_BYTES`` that end at a break."""
     at = 0
-    while len(text) - at > BLOCK_BYTES and (end := text.find(BREAK, at + BLOCK_BYTES)) >= 0:
+    while len(text) - at > COUNTED_BYTES and (end := text.find(BREAK, at + COUNTED_BYTES)) >= 0:
         yield text[at:end]
         at = end
     yield text[at:]
@@ -113,11 +119,12 @@ def _places(phrases: pa.Array) -> pa.Array:
     return pa.array((out >> np.uint64(64 - BITMAP_BITS)).view(np.int64))
 
 
-def _bitmap(phrases: DataFrame) -> bytes:
-    """A bitmap of a fixed 2 MB with a bit for each ``phrase``; several phrases may share one."""
+def _bitmap(rows: DataFrame, place: Column | None = None) -> bytes:
+    """A bitmap of a fixed 2 MB with the bit ``place`` of each row, by default that of its
+    ``phrase``; several phrases may share one."""
     # Spark numbers the bits of a bitmap from 1.
-    place = _places(F.col("phrase").cast("binary")) + 1
-    parts = phrases.select(place.alias("place")).select(
+    place = (_places(F.col("phrase").cast("binary")) if place is None else place) + 1
+    parts = rows.select(place.alias("place")).select(
         F.bitmap_bucket_number("place").alias("part"), F.bitmap_bit_position("place").alias("bit")
     )
     out = bytearray((1 << BITMAP_BITS) // 8)
@@ -131,44 +138,95 @@ def _holds(bitmap: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
-def _counted(
-    texts: DataFrame, widths: set[int], grown: bytes | None = None, last: bytes | None = None, asked: bytes | None = None
-) -> DataFrame:
-    """Counts of phrases of as many words as ``widths`` holds, in the columns ``lang`` and ``text`` (binary).
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Languages with texts of about ``COUNTED_BYTES``, in which a break is a word of its own."""
+    waiting: dict[str, list[bytes]] = {}
+    size = 0
+
+    def joined() -> Iterator[tuple[str, bytes]]:
+        for lang, held in waiting.items():
+            yield lang, b"\xff " + b" \xff ".join(held) + b" \xff"
+
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for part in _stretches(text.as_py().translate(_PLAIN)):
+                waiting.setdefault(lang, []).append(part.replace(BREAK, b" \xff "))
+                size += len(part)
+                if size >= COUNTED_BYTES:
+                    yield from joined()
+                    waiting, size = {}, 0
+    yield from joined()
+
+
+class _Chosen:
+    """The phrases to count: of as many words as ``widths`` holds and, if there are bitmaps,
+    those of a beginning in ``grown`` and a word in ``last``, and those in ``asked``."""
+
+    def __init__(self, widths: set[int], grown: bytes | None = None, last: bytes | None = None, asked: bytes | None = None):
+        self.widths, self.grown, self.last, self.asked = widths, grown, last, asked
+
+    def among(self, numbers: np.ndarray, real: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each width, where the phrases start and their numbers; ``real`` words are no breaks."""
+        growing, lasting, asking = (None if m is None else np.frombuffer(m, np.uint8) for m in (self.grown, self.last, self.asked))
+        ends = real if lasting is None else real & _holds(lasting, _longer(np.zeros(1, np.uint64), numbers))
+        phrase = np.zeros(len(numbers), np.uint64)
+        whole = np.ones(len(numbers), bool)
+        for width in range(1, max(self.widths) + 1):
+            n = len(numbers) - width + 1
+            if n < 1:
+                return
+            before = phrase[:n]
+            phrase = _longer(before, numbers[width - 1 :])
+            whole = whole[:n] & real[width - 1 :]
+            if width in self.widths:
+                at = np.flatnonzero(whole & ends[width - 1 :])
+                if growing is not None:
+                    at = at[_holds(growing, before[at]) | _holds(asking, phrase[at])]
+                yield width, at, phrase[at]
 
-    Without bitmaps, all phrases are counted; with them, those of a beginning in ``grown``
-    and a word in ``last``, and those in ``asked``. ``every`` and ``any`` join the
-    words before (upper half) and after (lower half) all occurrences by bitwise and and or.
+
+def _frequent(texts: DataFrame, chosen: _Chosen, least: int) -> bytes:
+    """A bitmap with all chosen phrases that occur ``least`` times or more, and few others.
+
+    Phrases are counted by 32 bits of their numbers. Those that share them are counted as one,
+    which never makes a count too low.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stop = _located_words(BREAK)[2]
-        growing, lasting, asking = (None if m is None else np.frombuffer(m, np.uint8) for m in (grown, last, asked))
+        for _, text in _blocks(batches):
+            numbers = _located_words(text)[2]
+            found = [f >> np.uint64(32) for _, _, f in chosen.among(numbers, numbers != stop)]
+            short = np.sort(np.concatenate([np.zeros(0, np.uint64), *found]).astype(np.uint32))
+            first = np.flatnonzero(np.concatenate([[True], short[1:] != short[:-1]])[: len(short)])
+            counts = np.diff(first, append=len(short)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(short[first].view(np.int32)), pa.array(counts)], ["number", "a"])
+
+    counts = texts.mapInArrow(count, "number int, a int").groupBy("number").agg(F.sum("a").alias("a"))
+    return _bitmap(counts.where(F.col("a") >= least), F.shiftrightunsigned("number", 32 - BITMAP_BITS).cast("bigint"))
+
+
+def _counted(texts: DataFrame, chosen: _Chosen, frequent: bytes | None = None) -> DataFrame:
+    """Counts of the chosen phrases, in the columns ``lang`` and ``text`` (binary).
 
-        def block(lang: str, held: list[bytes]) -> Iterator[pa.RecordBatch]:
-            text = b"\xff " + b" \xff ".join(held) + b" \xff"
+    Those that are not in the bitmap ``frequent`` are left out. ``every`` and ``any`` join the
+    words before (upper half) and after (lower half) all occurrences by bitwise and and or.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stop = _located_words(BREAK)[2]
+        for lang, text in _blocks(batches):
             starts, ends_at, numbers = _located_words(text)
             real = numbers != stop
             around = np.where(real, numbers & np.uint64(0xFFFFFFFF) | np.uint64(1), np.uint64(0))
-            ends = real if lasting is None else real & _holds(lasting, _longer(np.zeros(1, np.uint64), numbers))
-            phrase = np.zeros(len(numbers), np.uint64)
-            whole = np.ones(len(numbers), bool)
-            for width in range(1, max(widths) + 1):
-                n = len(numbers) - width + 1
-                if n < 1:
-                    return
-                before = phrase[:n]
-                phrase = _longer(before, numbers[width - 1 :])
-                whole = whole[:n] & real[width - 1 :]
-                if width not in widths:
-                    continue
-                at = np.flatnonzero(whole & ends[width - 1 :])
-                if growing is not None:
-                    at = at[_holds(growing, before[at]) | _holds(asking, phrase[at])]
-                at = at[np.argsort(phrase[at], kind="stable")]
+            for width, at, found in chosen.among(numbers, real):
+                if frequent is not None:
+                    held = _holds(np.frombuffer(frequent, np.uint8), found)
+                    at, found = at[held], found[held]
                 if not len(at):
                     continue
-                found = phrase[at]
+                order = np.argsort(found, kind="stable")
+                at, found = at[order], found[order]
                 first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
                 sides = around[at - 1] << np.uint64(32) | around[at + width]
                 spans = zip(starts[at[first]].tolist(), ends_at[at[first] + width - 1].tolist(), strict=True)
@@ -186,20 +244,6 @@ def _counted(
                     ["lang", "phrase", "a", "every", "any"],
                 )
 
-        waiting: dict[str, list[bytes]] = {}
-        size = 0
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                for part in _stretches(text.as_py().translate(_PLAIN)):
-                    waiting.setdefault(lang, []).append(part.replace(BREAK, b" \xff "))
-                    size += len(part)
-                    if size >= BLOCK_BYTES:
-                        for known, held in waiting.items():
-                            yield from block(known, held)
-                        waiting, size = {}, 0
-        for known, held in waiting.items():
-            yield from block(known, held)
-
     counts = texts.mapInArrow(count, COUNTED).groupBy("lang", "phrase")
     return counts.agg(F.sum("a").alias("a"), F.bit_and("every").alias("every"), F.bit_or("any").alias("any"))
 
@@ -248,7 +292,7 @@ def set_phrases(
     )
     # Only what occurs often enough is kept, but n counts all words: rare ones become one row.
     frequent = F.when(F.col("a") >= least, F.col("phrase")).alias("phrase")
-    counted = _counted(texts, {1}).groupBy("lang", frequent)
+    counted = _counted(texts, _Chosen({1})).groupBy("lang", frequent)
     counted = counted.agg(F.sum("a").alias("a"), F.bit_and("every").alias("every"), F.bit_or("any").alias("any"))
     counted = saved(counted, "word-counts")
     sizes = saved(counted.groupBy("lang").agg(F.sum("a").alias("n")), "language-sizes")
@@ -286,16 +330,18 @@ def set_phrases(
         if not bands and not widths:
             break
         most = share * (sizes.agg(F.sum("n")).first()[0] or 0)
-        lowest, rows, occurrences = None, 0, 0
+        lowest, rows, occurrences, taken = None, 0, 0, 0
         for band, more_rows, more in bands:
             rows, occurrences = rows + more_rows, occurrences + more
             if lowest is not None and (rows > wave or occurrences > most):
                 break
-            lowest = band
+            lowest, taken = band, occurrences
+        few = taken < FEW * most / share
         share *= GROWTH
         chosen = saved(frontier.where(F.col("band") >= F.lit(lowest)).select("lang", "phrase", "words"), "grown-phrases")
         widths |= {r[0] + 1 for r in chosen.select("words").distinct().collect()}
-        counts = _counted(texts, widths, _bitmap(chosen), last, _bitmap(asked))
+        longer = _Chosen(widths, _bitmap(chosen), last, _bitmap(asked))
+        counts = _counted(texts, longer, None if few else _frequent(texts, longer, least))
         found = saved(often(counts), "longer-phrases")
         beginning = F.expr("substring_index(phrase, ' ', words - 1)")
         wanted = found.withColumn("beginning", beginning).join(

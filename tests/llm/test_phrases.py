@@ -75,5 +75,15 @@ def test_equal_words_have_equal_numbers_wherever_blocks_end(monkeypatch):
     assert numbers.tolist() == plain[2].tolist()
 
 
+def test_rare_phrases_are_not_counted_as_texts(spark):
+    # Made up for the test: one pair in every text, among pairs that occur once.
+    rows = [("en", f"a{i} b{i} so on c{i} d{i}".encode()) for i in range(300)]
+    texts = spark.createDataFrame(rows, "lang string, text binary").repartition(3)
+    pairs = phrases._Chosen({2})
+    assert phrases._counted(texts, pairs).count() == 1201
+    frequent = phrases._frequent(texts, pairs, 300)
+    assert [(r.phrase, r.a) for r in phrases._counted(texts, pairs, frequent).collect()] == [("so on", 300)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert set_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
